@@ -64,16 +64,53 @@ def _is_singular(xtx: np.ndarray) -> bool:
     return bool(np.linalg.matrix_rank(normed, tol=1e-10) < xtx.shape[0])
 
 
+def _centered_solve(xtx: np.ndarray, xty: np.ndarray, min_norm: bool) -> tuple[np.ndarray | None, str]:
+    """Solve with column 0 the intercept, on centred and scaled columns (better conditioned)."""
+    n = xtx[0, 0]
+    if n <= 0:
+        return None, "singular"
+    mean = xtx[0, 1:] / n
+    cov = xtx[1:, 1:] / n - np.outer(mean, mean)
+    cxy = xty[1:] / n - mean * (xty[0] / n)
+    scale = np.sqrt(np.clip(np.diag(cov), 0.0, None))
+    live = scale > 1e-12 * max(1.0, float(np.abs(mean).max(initial=0.0)))
+    slopes = np.zeros(len(mean))
+    status = "ok"
+    if live.any():
+        s = scale[live]
+        corr = cov[np.ix_(live, live)] / np.outer(s, s)
+        rhs = cxy[live] / s
+        if np.linalg.matrix_rank(corr, tol=1e-10) < corr.shape[0]:
+            if not min_norm:
+                return None, "singular"
+            status = "rank_deficient"
+            sol = np.linalg.pinv(corr, rcond=1e-10, hermitian=True) @ rhs
+        else:
+            sol = np.linalg.solve(corr, rhs)
+        slopes[live] = sol / s
+    if not live.all():
+        if not min_norm:
+            return None, "singular"
+        status = "rank_deficient"
+    beta = np.concatenate([[xty[0] / n - mean @ slopes], slopes])
+    return beta, status
+
+
 def solve_system(
-    xtx: np.ndarray, xty: np.ndarray, bounded: dict[int, tuple[float, float]] | None = None, min_norm: bool = False
+    xtx: np.ndarray, xty: np.ndarray, bounded: dict[int, tuple[float, float]] | None = None, min_norm: bool = False,
+    intercept: bool = False,
 ) -> tuple[np.ndarray | None, str]:
     """Solve the normal equations; optionally clamp one coefficient to a range.
 
-    With ``bounded`` the objective is convex, so when the free solution
-    leaves the range the bounded optimum lies on the nearest bound; the
-    other coefficients are then re-solved with it fixed. A singular system
-    returns ``None`` unless ``min_norm`` asks for the minimum-norm solution.
+    With ``intercept`` column 0 is the constant and the system is solved on
+    centred, scaled columns. With ``bounded`` the objective is convex, so
+    when the free solution leaves the range the bounded optimum lies on the
+    nearest bound; the other coefficients are then re-solved with it fixed.
+    A singular system returns ``None`` unless ``min_norm`` asks for the
+    minimum-norm solution.
     """
+    if intercept:
+        return _centered_solve(xtx, xty, min_norm)
     d = xtx.shape[0]
     if _is_singular(xtx):
         if not min_norm:
@@ -100,12 +137,14 @@ def fit_from_sums(
     bounded: dict[int, tuple[float, float]] | None = None,
     min_norm: bool = False,
     coef_names: Sequence[str] | None = None,
+    intercept: bool = False,
 ) -> DataFrame:
     """Coefficients per key from ``cross_product_sums`` output.
 
     Returns keys, ``n``, one column per coefficient (named ``coef_names`` or
-    the features) and ``status``. The solve runs per partition of the small
-    sums table with ``mapInPandas``.
+    the features) and ``status``. With ``intercept`` the first feature must
+    be the constant 1. The solve runs per partition of the small sums table
+    with ``mapInPandas``.
     """
     names = list(coef_names or features)
     d = len(features)
@@ -120,7 +159,7 @@ def fit_from_sums(
             out = []
             for _, row in pdf.iterrows():
                 xtx, xty = _matrices(row, d)
-                beta, status = solve_system(xtx, xty, bounded, min_norm)
+                beta, status = solve_system(xtx, xty, bounded, min_norm, intercept)
                 rec = {k: row[k] for k in keys}
                 rec["n"] = int(row["_n"])
                 for i, c in enumerate(names):
