@@ -18,7 +18,7 @@ def reject_reason(required: Sequence[str]) -> Column:
     return expr
 
 
-def latest_readings(raw: DataFrame, with_versions: bool = True) -> DataFrame:
+def latest_readings(raw: DataFrame, with_versions: bool = True, extra_keys: Sequence[str] = ()) -> DataFrame:
     """One row per ``(meter_id, ts)``: the latest-received version wins.
 
     Among versions sharing the latest ``received_at`` the greatest non-null
@@ -27,13 +27,14 @@ def latest_readings(raw: DataFrame, with_versions: bool = True) -> DataFrame:
     aggregate, so exact repeats and corrections are combined map-side before
     the shuffle and a hot key cannot pile its copies into one task.
     Rows with a null key column are dropped; ``split_rejects`` reports them.
+    ``extra_keys`` keep separate winners per value (for example per batch).
     """
     valid = raw.filter(reject_reason(READING_KEYS).isNull())
     winner = F.max(F.struct("received_at", "kwh", "building_id", "meter")).alias("_w")
     aggs = [winner] + ([F.count(F.lit(1)).alias("n_versions")] if with_versions else [])
-    out = valid.groupBy("meter_id", "ts").agg(*aggs)
+    out = valid.groupBy("meter_id", "ts", *extra_keys).agg(*aggs)
     cols = [
-        "meter_id", "ts", F.col("_w.building_id").alias("building_id"), F.col("_w.meter").alias("meter"),
+        "meter_id", "ts", *extra_keys, F.col("_w.building_id").alias("building_id"), F.col("_w.meter").alias("meter"),
         F.col("_w.kwh").alias("kwh"), F.col("_w.received_at").alias("received_at"),
     ]
     if with_versions:
