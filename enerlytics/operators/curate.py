@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 READING_KEYS = ("meter_id", "building_id", "ts", "received_at")
@@ -18,28 +18,55 @@ def reject_reason(required: Sequence[str]) -> Column:
     return expr
 
 
-def latest_readings(raw: DataFrame, with_versions: bool = True, extra_keys: Sequence[str] = ()) -> DataFrame:
+def required_present(required: Sequence[str]) -> Column:
+    """True when every required column is non-null (a plain conjunction the scan can use)."""
+    cond = F.lit(True)
+    for name in required:
+        cond = cond & F.col(name).isNotNull()
+    return cond
+
+
+def latest_readings(
+    raw: DataFrame, with_versions: bool = True, extra_keys: Sequence[str] = (), chunk: Column | None = None
+) -> DataFrame:
     """One row per ``(meter_id, ts)``: the latest-received version wins.
 
     Among versions sharing the latest ``received_at`` the greatest non-null
-    ``kwh`` wins (null only when all are null); the other columns come from
-    the winning row. The choice is a ``max`` over an ordered struct, a plain
-    aggregate, so exact repeats and corrections are combined map-side before
-    the shuffle and a hot key cannot pile its copies into one task.
-    Rows with a null key column are dropped; ``split_rejects`` reports them.
-    ``extra_keys`` keep separate winners per value (for example per batch).
+    ``kwh`` wins (null only when all are null), then the greatest building
+    and meter type, so the choice is deterministic; the other columns come
+    from the winning row. The versions of one reading meet in one window
+    partition after a single shuffle on the reading key; a reading has a
+    handful of versions, so a building with a huge share of the rows is
+    still spread over many small partitions. Rows with a null key column
+    are dropped; ``split_rejects`` reports them. ``extra_keys`` keep
+    separate winners per value (for example per batch).
+
+    With ``chunk`` (a function of ``ts``, such as its month) the output
+    keeps it as ``_chunk`` and the one shuffle clusters rows by
+    ``(meter_id, _chunk)``, so chunked series operators that follow
+    (interpolation, next value) reuse that partitioning instead of
+    shuffling the readings again.
     """
-    valid = raw.filter(reject_reason(READING_KEYS).isNull())
-    winner = F.max(F.struct("received_at", "kwh", "building_id", "meter")).alias("_w")
-    aggs = [winner] + ([F.count(F.lit(1)).alias("n_versions")] if with_versions else [])
-    out = valid.groupBy("meter_id", "ts", *extra_keys).agg(*aggs)
-    cols = [
-        "meter_id", "ts", *extra_keys, F.col("_w.building_id").alias("building_id"), F.col("_w.meter").alias("meter"),
-        F.col("_w.kwh").alias("kwh"), F.col("_w.received_at").alias("received_at"),
+    valid = raw.filter(required_present(READING_KEYS))
+    keys = ["meter_id", "ts", *extra_keys]
+    if chunk is not None:
+        valid = valid.withColumn("_chunk", chunk).repartition("meter_id", "_chunk")
+        keys = ["meter_id", "_chunk", "ts", *extra_keys]
+    order = [
+        F.col("received_at").desc(), F.col("kwh").desc_nulls_last(), F.col("building_id").desc(),
+        F.col("meter").desc_nulls_last(),
     ]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    ranked = valid.withColumn("_rk", F.row_number().over(w))
+    if with_versions:
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = ranked.withColumn("n_versions", F.count(F.lit(1)).over(whole))
+    cols = ["meter_id", "ts", *extra_keys, "building_id", "meter", "kwh", "received_at"]
     if with_versions:
         cols.append("n_versions")
-    return out.select(*cols)
+    if chunk is not None:
+        cols.append("_chunk")
+    return ranked.filter(F.col("_rk") == 1).select(*cols)
 
 
 def split_rejects(raw: DataFrame, required: Sequence[str]) -> tuple[DataFrame, DataFrame]:

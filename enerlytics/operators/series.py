@@ -28,6 +28,28 @@ def month_chunk(ts: str | Column) -> Column:
     return (F.year(c) * 100 + F.month(c)).cast("int")
 
 
+def with_chunk(df: DataFrame, chunk: Column | str | None) -> DataFrame:
+    """``df`` with the ``_chunk`` column: computed from ``chunk``, kept when ``chunk`` is ``"_chunk"``, 0 when None."""
+    if isinstance(chunk, str):
+        if chunk != "_chunk" or "_chunk" not in df.columns:
+            raise ValueError("a chunk given by name must be an existing _chunk column")
+        return df
+    return df.withColumn("_chunk", chunk if chunk is not None else F.lit(0))
+
+
+def _present(cols: Sequence[str]) -> Column:
+    """All ``cols`` non-null.
+
+    The carry join drops rows with a null key or chunk anyway; filtering
+    them before the fork keeps both sides of the join the same plan, so
+    Spark reuses one scan and shuffle of the input for both.
+    """
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def _running(w: Window) -> Window:
     return w.rowsBetween(_UP, _CUR)
 
@@ -41,7 +63,7 @@ def interpolate(
     keys: Sequence[str],
     order: str,
     cols: Sequence[str],
-    chunk: Column | None = None,
+    chunk: Column | str | None = None,
     suffix: str = "_filled",
     with_bounds: bool = False,
 ) -> DataFrame:
@@ -55,11 +77,13 @@ def interpolate(
     values (which bound the filled values too).
 
     ``chunk`` must be non-decreasing in ``order`` within a key; pass None
-    only for series with a bounded length.
+    only for series with a bounded length. Pass the name ``"_chunk"`` when
+    ``df`` already carries that column (see ``with_chunk``): input already
+    partitioned by ``(keys, _chunk)`` is then not shuffled again.
     """
     keys = list(keys)
     part = keys + ["_chunk"]
-    base = df.withColumn("_chunk", chunk if chunk is not None else F.lit(0))
+    base = with_chunk(df, chunk).filter(_present(part))
     asc = Window.partitionBy(*part).orderBy(F.col(order).asc())
     desc = Window.partitionBy(*part).orderBy(F.col(order).desc())
     local = base.withColumn("_rn", F.row_number().over(asc))
@@ -118,7 +142,8 @@ def interpolate(
 
 
 def next_value(
-    df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str], chunk: Column | None = None, prefix: str = "next_"
+    df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str], chunk: Column | str | None = None,
+    prefix: str = "next_",
 ) -> DataFrame:
     """Add the following row's value of each column within a key (``lead(c, 1)``).
 
@@ -127,7 +152,9 @@ def next_value(
     """
     keys = list(keys)
     part = keys + ["_chunk"]
-    base = df.withColumn("_chunk", chunk if chunk is not None else F.lit(0))
+    base = with_chunk(df, chunk)
+    if chunk is not None:
+        base = base.filter(_present(part))
     asc = Window.partitionBy(*part).orderBy(F.col(order).asc())
     local = base.withColumns({"_rn": F.row_number().over(asc), **{f"_ld_{c}": F.lead(c, 1).over(asc) for c in cols}})
     if chunk is None:

@@ -149,9 +149,19 @@ FROM curated c LEFT JOIN buildings b USING (building_id)
 GROUP BY c.building_id, c.meter, month, b.primaryspaceusage, b.sqm"""
 
 
-def curated_readings(spark: SparkSession, source: str, with_versions: bool = False) -> DataFrame:
-    """Curated readings straight from the raw table under ``source``."""
-    return latest_readings(read_table(spark, source, "meter_readings"), with_versions=with_versions)
+def curated_readings(spark: SparkSession, source: str, with_versions: bool = False, chunked: bool = False) -> DataFrame:
+    """Curated readings straight from the raw table under ``source``.
+
+    ``chunked`` adds the month chunk ``_chunk`` and clusters the rows by
+    ``(meter_id, _chunk)``, ready for the chunked series operators.
+    """
+    chunk = month_chunk("ts") if chunked else None
+    return latest_readings(read_table(spark, source, "meter_readings"), with_versions=with_versions, chunk=chunk)
+
+
+def _chunk_of(cur: DataFrame) -> F.Column | str:
+    """The chunk argument for series operators: the carried ``_chunk`` column when present."""
+    return "_chunk" if "_chunk" in cur.columns else month_chunk("ts")
 
 
 def _month(ts: str) -> F.Column:
@@ -187,12 +197,12 @@ def building_total_load(spark: SparkSession, source: str) -> DataFrame:
 
 def interpolated_readings(cur: DataFrame, with_bounds: bool = False) -> DataFrame:
     """Curated readings with ``kwh_filled`` (row-position interpolation per meter)."""
-    return interpolate(cur, ["meter_id"], "ts", ["kwh"], chunk=month_chunk("ts"), with_bounds=with_bounds)
+    return interpolate(cur, ["meter_id"], "ts", ["kwh"], chunk=_chunk_of(cur), with_bounds=with_bounds)
 
 
 def interpolate_readings(spark: SparkSession, source: str) -> DataFrame:
     """Fill missing readings of each meter in row position, flagging imputed rows."""
-    filled = interpolated_readings(curated_readings(spark, source))
+    filled = interpolated_readings(curated_readings(spark, source, chunked=True))
     return filled.select(
         "meter_id", "ts", "kwh", "kwh_filled",
         (F.col("kwh").isNull() & F.col("kwh_filled").isNotNull()).alias("is_imputed"),
@@ -236,8 +246,8 @@ def meter_completeness_check(spark: SparkSession, source: str, fail_on_empty: bo
 
 def meter_gap_report(spark: SparkSession, source: str) -> DataFrame:
     """Expected versus delivered hours per meter and the longest run of absent hours."""
-    cur = curated_readings(spark, source).select("meter_id", "ts", "kwh")
-    with_next = next_value(cur, ["meter_id"], "ts", ["ts"], chunk=month_chunk("ts"))
+    cur = curated_readings(spark, source, chunked=True).select("meter_id", "ts", "kwh", "_chunk")
+    with_next = next_value(cur, ["meter_id"], "ts", ["ts"], chunk="_chunk")
     gap = F.timestamp_diff("HOUR", F.col("ts"), F.col("next_ts")) - 1
     per_meter = with_next.groupBy("meter_id").agg(
         F.min("ts").alias("first_ts"),
@@ -298,7 +308,7 @@ def site_usage_load_shape(
     Each meter's hourly means are averaged without weights per usage.
     """
     buildings = read_table(spark, source, "buildings")
-    cur = curated_readings(spark, source).filter(F.col("meter") == "electricity")
+    cur = curated_readings(spark, source, chunked=True).filter(F.col("meter") == "electricity")
     if sites is not None:
         chosen = buildings.filter(F.col("site_id").isin(list(sites))).select("building_id")
         cur = cur.join(sized_broadcast(chosen), "building_id", "left_semi")
