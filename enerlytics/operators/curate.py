@@ -34,15 +34,17 @@ def latest_readings(
     Among versions sharing the latest ``received_at`` the greatest non-null
     ``kwh`` wins (null only when all are null), then the greatest building
     and meter type, so the choice is deterministic; the other columns come
-    from the winning row. The versions of one reading meet in one window
-    partition after a single shuffle on the reading key; a reading has a
-    handful of versions, so a building with a huge share of the rows is
-    still spread over many small partitions. Rows with a null key column
+    from the winning row. ``n_versions`` counts every raw row of the reading.
+
+    Exact copies are collapsed first by a hash aggregate, which combines
+    them map-side: a reading re-sent millions of times costs one row per
+    map task, not a hot window partition. The distinct versions of each
+    reading then meet in a latest-wins window. Rows with a null key column
     are dropped; ``split_rejects`` reports them. ``extra_keys`` keep
     separate winners per value (for example per batch).
 
     With ``chunk`` (a function of ``ts``, such as its month) the output
-    keeps it as ``_chunk`` and the one shuffle clusters rows by
+    keeps it as ``_chunk`` and the window's shuffle clusters rows by
     ``(meter_id, _chunk)``, so chunked series operators that follow
     (interpolation, next value) reuse that partitioning instead of
     shuffling the readings again.
@@ -50,17 +52,22 @@ def latest_readings(
     valid = raw.filter(required_present(READING_KEYS))
     keys = ["meter_id", "ts", *extra_keys]
     if chunk is not None:
-        valid = valid.withColumn("_chunk", chunk).repartition("meter_id", "_chunk")
+        valid = valid.withColumn("_chunk", chunk)
         keys = ["meter_id", "_chunk", "ts", *extra_keys]
+    versions = valid.groupBy(*keys, "received_at", "kwh", "building_id", "meter").agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    if chunk is not None:
+        versions = versions.repartition("meter_id", "_chunk")
     order = [
         F.col("received_at").desc(), F.col("kwh").desc_nulls_last(), F.col("building_id").desc(),
         F.col("meter").desc_nulls_last(),
     ]
     w = Window.partitionBy(*keys).orderBy(*order)
-    ranked = valid.withColumn("_rk", F.row_number().over(w))
+    ranked = versions.withColumn("_rk", F.row_number().over(w))
     if with_versions:
         whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ranked = ranked.withColumn("n_versions", F.count(F.lit(1)).over(whole))
+        ranked = ranked.withColumn("n_versions", F.sum("_copies").over(whole).cast("long"))
     cols = ["meter_id", "ts", *extra_keys, "building_id", "meter", "kwh", "received_at"]
     if with_versions:
         cols.append("n_versions")

@@ -361,13 +361,15 @@ def approx_active_meters(spark: SparkSession, source: str, rsd: float = 0.01) ->
 def late_reading_report(spark: SparkSession, source: str) -> DataFrame:
     """Arrival delays and corrections per building and month of measurement.
 
-    The readings are clustered once by ``(meter_id, ts)``; dropping exact
-    repeats, counting versions per arrival time and the window over each
-    reading's few arrival times (marking those after the earliest) all
-    group on supersets of that key, so none of them shuffles again. Only
-    the small per-arrival counts are shuffled for the roll-up by month.
+    Exact repeats are dropped first, combined map-side so a reading sent
+    many times costs one row per map task. The distinct rows are then
+    clustered once by ``(meter_id, ts)``: counting versions per arrival
+    time and the window over each reading's few arrival times (marking
+    those after the earliest) group on supersets of that key, so neither
+    shuffles again. Only the small per-arrival counts are shuffled for the
+    roll-up by month.
     """
-    raw = read_table(spark, source, "meter_readings").repartition("meter_id", "ts").distinct()
+    raw = read_table(spark, source, "meter_readings").distinct().repartition("meter_id", "ts")
     delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at")) / F.lit(3.6e9)
     by_arrival = raw.groupBy("building_id", "meter_id", "ts", "received_at").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(delay > 72).alias("n_late"), F.max(delay).alias("max_delay_h")

@@ -39,15 +39,23 @@ def test_curation_filter_reaches_the_scan(spark):
 
 
 @pytest.mark.parametrize("job", [meters.interpolate_readings, meters.meter_gap_report, meters.site_usage_load_shape])
-def test_chunked_jobs_scan_and_shuffle_readings_once(spark, static_plan, job):
+def test_chunked_jobs_scan_and_cluster_readings_once(spark, static_plan, job):
     plan = static_plan(job(spark, SMALL))
     assert _reading_scans(plan) == 1, plan
     assert "ReusedExchange" in plan
-    assert len(re.findall(r"- Exchange hashpartitioning\(meter_id#\d+, _chunk#\d+", plan)) == 1, plan
+    assert len(re.findall(r"- Exchange hashpartitioning\(meter_id#\d+, _chunk#\d+, \d+\)", plan)) == 1, plan
 
 
-def test_late_report_shuffles_readings_once(spark, static_plan):
+def test_late_report_combines_copies_then_clusters_once(spark, static_plan):
     plan = static_plan(meters.late_reading_report(spark, SMALL))
     exchanges = re.findall(r"- Exchange hashpartitioning\(([^)]*)\)", plan)
-    big = [e for e in exchanges if e.startswith("meter_id")]
-    assert len(big) == 1 and len(exchanges) == 2, exchanges
+    clustered = [e for e in exchanges if re.fullmatch(r"meter_id#\d+, ts#\d+, \d+", e)]
+    assert len(clustered) == 1 and len(exchanges) == 3, exchanges
+    below_shuffles = plan[plan.rfind("Exchange hashpartitioning"):]
+    assert "HashAggregate(keys=[" in below_shuffles, plan
+
+
+def test_copies_collapse_before_the_first_shuffle(spark, static_plan):
+    plan = static_plan(meters.curated_readings(spark, SMALL))
+    below_shuffles = plan[plan.rfind("Exchange hashpartitioning"):]
+    assert "HashAggregate(keys=[meter_id" in below_shuffles, plan
