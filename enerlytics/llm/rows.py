@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enerlytics.session import shared_dir
+
 #: Stands for a null identifier in join keys, which must not be null.
 NULL_ID = -(2**63)
 
@@ -45,3 +48,11 @@ def keep_rows(docs: DataFrame, decided: DataFrame, how: str, id_column: str = "d
     right = decided.select(F.col("key_id").alias(a + "r"), F.col("key_text").alias(b + "r"))
     left = docs.withColumns({a: key[0], b: key[1]})
     return left.join(right, (F.col(a) == F.col(a + "r")) & (F.col(b) == F.col(b + "r")), how).select(*[F.col(f"`{n}`") for n in names])
+
+
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` as a table in the cluster's shared folder, so that later steps survive lost executors and reread little."""
+    spark = frame.sparkSession
+    path = f"{shared_dir(spark)}/corpus/{name}-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
