@@ -22,11 +22,13 @@ NEIGHBOURS = 20
 MEETING = 30
 ROUNDS = 3
 #: Random projections that the graph starts from, and vectors per block.
-PROJECTIONS = 6
+PROJECTIONS = 4
 BLOCK = 256
-#: Nodes that a query holds on to, and nodes opened in each step.
-HELD = 40
-OPENED = 10
+#: Nodes that a query holds on to, and nodes opened in each step. Vectors without any cluster structure need this many.
+HELD = 1000
+OPENED = 250
+#: Queries whose vectors may be broadcast; beyond that they are shuffled.
+BROADCAST_QUERIES = 20_000
 
 
 def usable(vector: Column) -> Column:
@@ -129,6 +131,8 @@ def search(queries: DataFrame, graph: DataFrame, nodes: DataFrame) -> DataFrame:
     ``node`` of a query is where its walk begins.
     """
     asked = queries.select("query", F.col("vector").alias("wanted"))
+    if asked.limit(BROADCAST_QUERIES + 1).count() <= BROADCAST_QUERIES:
+        asked = F.broadcast(asked)
     pool = queries.select("query", "node", F.lit(0.0).alias("distance"), F.lit(False).alias("opened"))
     order = Window.partitionBy("query").orderBy("distance", "node")
     vectors = nodes.select("node", "vector")

@@ -129,7 +129,7 @@ def repeated_spans(docs: DataFrame, shard_segments: int = SHARD_SEGMENTS) -> Dat
     repeat each other's windows.
     """
     found = written(find_segments(docs), "segments")
-    often = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    often = written(found.groupBy("anchor").count().where("count > 1").select("anchor"), "often")  # a plain table, so that a hot anchor's join can be split
     found = written(found.join(often, "anchor", "left_semi"), "repeated-anchors")
     content = found.groupBy("anchor", "content", "n").agg(F.count("*").alias("copies"), F.min(F.struct("key_id", "key_text", "start")).alias("first"))
     content = written(content, "contents")
