@@ -93,10 +93,10 @@ def sketches(docs: DataFrame) -> DataFrame:
     return rows_in.mapInArrow(run, f"doc_id {kind}, key_id long, key_text long, node long, grams long, bands array<long>")
 
 
-def linked_members(sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+def linked_members(sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray, across: bool, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Linked documents of each n-gram set, and the first set that it is connected with.
 
-    With two sides present only pairs across them count, else all pairs.
+    ``across`` counts only pairs whose sides differ, else all pairs count.
     """
     n, size = len(sets), np.array([len(s) for s in sets])
     _, gram = np.unique(np.concatenate(sets), return_inverse=True)
@@ -106,7 +106,6 @@ def linked_members(sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray,
     edge = np.searchsorted(owner, np.arange(n + 1))
     full = np.flatnonzero(np.diff(edge))
     mark, links, label = np.zeros(gram.max(initial=0) + 1, np.int32), np.zeros(n, np.int64), np.arange(n)
-    across = side.any() and not side.all()
     for i in full:
         own = gram[edge[i] : edge[i + 1]]
         mark[own] = 1
@@ -165,14 +164,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, block_grams
     def verify(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by([("component", "ascending"), ("node", "ascending")])
         component, nodes, copies = (table.column(c).to_numpy() for c in ("component", "node", "copies"))
-        side, sets = table.column("side").to_numpy(), table.column("set").combine_chunks()
+        side, within, sets = table.column("side").to_numpy(), table.column("within").to_numpy(), table.column("set").combine_chunks()
         bounds, grams = sets.offsets.to_numpy(), sets.values.to_numpy()
         start = np.flatnonzero(np.concatenate([[True], component[1:] != component[:-1]]))
         links, label = np.zeros(len(nodes), np.int64), nodes.copy()
         for a, b in zip(start, np.append(start[1:], len(nodes))):
             _, one = np.unique(nodes[a:b], return_index=True)  # repeated rows fetch a text twice
             one += a
-            n, first = linked_members([grams[bounds[i] : bounds[i + 1]] for i in one], copies[one], side[one], similarity)
+            n, first = linked_members([grams[bounds[i] : bounds[i + 1]] for i in one], copies[one], side[one], not within[a], similarity)
             links[one], label[one] = n, nodes[one[first]]
         return pa.table({"node": nodes, "linked": label, "links": links})
 

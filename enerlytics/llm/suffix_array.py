@@ -95,6 +95,7 @@ def find(data: np.ndarray, order: np.ndarray, other: np.ndarray, at: np.ndarray,
             live = live[a == b]
             if not len(live):
                 break
+        out[live] = np.where(suffix[live] + length > len(data), -1, 0)  # what the end cuts short sorts first
         return out
 
     low, high = np.zeros(len(at), np.int64), np.full(len(at), len(order))
