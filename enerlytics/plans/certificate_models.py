@@ -61,16 +61,9 @@ def candidate(kind: str, seed: int = SEED) -> Pipeline:
     return Pipeline(stages=[*_encoder().getStages(), est])
 
 
-_FITTED: dict[tuple, PipelineModel] = {}
-
-
-def fitted(spark: SparkSession, source: str, kind: str, on: str, rows: DataFrame) -> PipelineModel:
-    """Fit ``kind`` on the ``train`` rows or on ``all`` rows, reusing a fit made earlier in this session."""
-    key = (spark.sparkContext.applicationId, source, kind, on)
-    if key not in _FITTED:
-        data = rows if on == "all" else rows.filter(F.col("split") == "train")
-        _FITTED[key] = candidate(kind).fit(data)
-    return _FITTED[key]
+def fitted(kind: str, on: str, rows: DataFrame) -> PipelineModel:
+    """Fit ``kind`` on the ``train`` rows or on ``all`` rows."""
+    return candidate(kind).fit(rows if on == "all" else rows.filter(F.col("split") == "train"))
 
 
 def _test_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -94,7 +87,7 @@ def epc_consumption_model(spark: SparkSession, source: str, target: str | None =
     target = target or output_dir(spark, "certificate_models", source)
     reports = []
     for kind in ("linear", "forest"):
-        model = fitted(spark, source, kind, "train", rows)
+        model = fitted(kind, "train", rows)
         model.write().overwrite().save(f"{target}/{kind}")
         reports.append(_holdout_report(kind, model, train, test))
     return reports[0].unionByName(reports[1])
@@ -103,7 +96,7 @@ def epc_consumption_model(spark: SparkSession, source: str, target: str | None =
 def epc_impurity_importance(spark: SparkSession, source: str, k: int = 15) -> DataFrame:
     """The ``k`` most important encoded features of the forest (impurity importance, sums to 1)."""
     rows = model_rows(spark, source)
-    model = fitted(spark, source, "forest", "train", rows)
+    model = fitted("forest", "train", rows)
     names = encoded_feature_names(model, CATEGORICAL, [f"{c}_ord" for c in ORDINAL], NUMERIC)
     names = [n[: -len("_ord")] if n.endswith("_ord") else n for n in names]
     weights = model.stages[-1].featureImportances.toArray().tolist()
@@ -125,7 +118,7 @@ def epc_permutation_importance(
     scored in one pass.
     """
     rows = model_rows(spark, source).cache()
-    model = fitted(spark, source, "forest", "train", rows)
+    model = fitted("forest", "train", rows)
     test = rows.filter(F.col("split") == "test")
     base_r2 = fit_metrics(_test_scores(model, test), [], TARGET, "prediction").select(F.col("r2").alias("base_r2"))
     keep = ["lmk_key", TARGET, *RAW_FEATURES, *[f"{c}_ord" for c in ORDINAL]]
@@ -227,10 +220,10 @@ def _selection(spark: SparkSession, source: str, target: str | None):
     test = rows.filter(F.col("split") == "test")
     scores = {}
     for kind in ("linear", "forest"):
-        model = fitted(spark, source, kind, "train", rows)
+        model = fitted(kind, "train", rows)
         scores[kind] = error_metrics(_test_scores(model, test), [], TARGET, "prediction").first()["rmse"]
     winner = "linear" if scores["linear"] <= scores["forest"] else "forest"
-    final = fitted(spark, source, winner, "all", rows)
+    final = fitted(winner, "all", rows)
     target = target or output_dir(spark, "retrofit_model", source)
     final.write().overwrite().save(target)
     return rows, scores, winner, final

@@ -31,13 +31,15 @@ def build_session(master: str = "local[*]", app: str = "enerlytics", **conf: str
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    It is read from ``spark.checkpoint.dir``. Only when the session names
-    none (a local run) is a fresh local folder created and registered.
+    It is read from ``spark.checkpoint.dir``. When the session names none, a
+    local run gets a fresh local folder and a cluster run fails.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="enerlytics-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -51,5 +53,6 @@ def output_dir(spark: SparkSession, name: str, source: str) -> str:
     Tables from different inputs never share a folder, so a dynamic
     partition overwrite replaces only data that came from the same input.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    place = source.rstrip("/") if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/enerlytics/{name}/{tag}"
