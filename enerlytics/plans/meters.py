@@ -16,7 +16,7 @@ from ..operators.curate import READING_KEYS, latest_readings, split_rejects
 from ..operators.joins import join_dimension, sized_broadcast
 from ..operators.series import interpolate, month_chunk, next_value, scale_by_bounds
 from ..session import output_dir
-from ..sources.tables import read_table, write_table
+from ..sources.tables import read_partitions, read_table, write_table
 
 # Curated readings in SQL: latest received_at wins, then the greatest kwh.
 CURATED_READINGS_CTE = """
@@ -181,7 +181,7 @@ def ingest_meter_readings(spark: SparkSession, source: str, target: str | None =
     write_table(rejected, f"{target}/quarantine", mode="overwrite")
     curated = latest_readings(raw, with_versions=True).withColumn("month", _month("ts"))
     write_table(curated, f"{target}/readings", partition_by=["month"])
-    out = spark.read.parquet(f"{target}/readings")
+    out = read_partitions(spark, f"{target}/readings", curated, "month", raw.select(_month("ts")))
     return out.select("meter_id", "ts", "building_id", "meter", "kwh", "received_at", "n_versions")
 
 

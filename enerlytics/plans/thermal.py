@@ -17,7 +17,7 @@ from ..operators.curate import collapse_mean
 from ..operators.linear import cross_product_sums, fit_from_sums, predict
 from ..operators.series import interpolate, next_value
 from ..session import output_dir
-from ..sources.tables import read_table, write_table
+from ..sources.tables import read_partitions, read_table, write_table
 
 KEYS = ("dwelling_id", "period")
 DT_H = 1.0 / 6.0
@@ -55,8 +55,10 @@ def curated_thermal(spark: SparkSession, source: str, extra: bool = False) -> Da
 def ingest_thermal_logs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write curated sensor logs partitioned by dwelling and return them."""
     target = target or output_dir(spark, "curated_thermal", source)
-    write_table(curated_thermal(spark, source), target, partition_by=["dwelling_id"])
-    return spark.read.parquet(target).select(*KEYS, "ts", "power_kw", "solar_kw_m2", "t_ext", "t_in")
+    curated = curated_thermal(spark, source)
+    write_table(curated, target, partition_by=["dwelling_id"])
+    dwellings = read_table(spark, source, "thermal_logs").select("dwelling_id")
+    return read_partitions(spark, target, curated, "dwelling_id", dwellings).select(*KEYS, "ts", "power_kw", "solar_kw_m2", "t_ext", "t_in")
 
 
 def thermal_design(spark: SparkSession, source: str) -> DataFrame:

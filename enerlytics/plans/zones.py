@@ -103,7 +103,8 @@ def zone_design(spark: SparkSession, source: str) -> DataFrame:
         F.min("load").alias("y_lo"), F.max("load").alias("y_hi")
     )
     rows = rows.join(sized_broadcast(yb), "zone_id")
-    y_scaled = F.try_divide(F.col("load") - F.col("y_lo"), F.col("y_hi") - F.col("y_lo"))
+    span = F.col("y_hi") - F.col("y_lo")
+    y_scaled = F.when(span == 0, 0.0).otherwise(F.try_divide(F.col("load") - F.col("y_lo"), span))
     return rows.select(
         "zone_id", "ts", "period", "load", "y_lo", "y_hi", y_scaled.alias("y"), vanilla_design(rows).alias("x")
     )

@@ -93,15 +93,22 @@ def read_csv_table(
     schema: T.StructType,
     null_tokens: Sequence[str] = NULL_TOKENS,
     timestamp_format: str | None = None,
+    id_column: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a header CSV into ``schema``.
 
     Columns are first read as text so that every null token (``nullValue``
     accepts only one) can be blanked, then cast with ``try_cast`` so junk
-    becomes null instead of failing the job. Header names are matched
-    case-insensitively to the schema.
+    becomes null instead of failing the job; so does a fraction in a whole-number
+    column. Wall-clock times stay as written in any session time zone. Header
+    names are matched case-insensitively to the schema.
+
+    ``id_column`` adds the name of each row's file, without its ending, for folders
+    with one file per dwelling or meter. Large files are split across tasks unless
+    ``multi_line`` allows line breaks inside quoted values.
     """
-    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    raw = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"').csv(path)
     by_lower = {c.lower(): c for c in raw.columns}
     cols = []
     for field in schema.fields:
@@ -113,14 +120,25 @@ def read_csv_table(
         if isinstance(field.dataType, T.StringType):
             cols.append(text.alias(field.name))
         elif isinstance(field.dataType, T.TimestampNTZType) and timestamp_format:
-            cols.append(F.try_to_timestamp(text, F.lit(timestamp_format)).cast(_TS).alias(field.name))
+            options = {"timestampNTZFormat": timestamp_format, "sep": "\u0001"}
+            cols.append(F.from_csv(F.trim(text), "ts timestamp_ntz", options)["ts"].alias(field.name))
         elif isinstance(field.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-            cols.append(F.trim(text).try_cast(T.DoubleType()).try_cast(field.dataType).alias(field.name))
+            number = F.trim(text).try_cast("decimal(38,10)")
+            cols.append(F.when(number == F.floor(number), number.try_cast(field.dataType)).alias(field.name))
         else:
             cols.append(F.trim(text).try_cast(field.dataType).alias(field.name))
+    if id_column:
+        cols.insert(0, F.regexp_replace("_metadata.file_name", r"\.[^.]*$", "").alias(id_column))
     return raw.select(*cols)
 
 
+def long_readings(wide: DataFrame, time_column: str = "ts", id_column: str = "meter_id", value_column: str = "kwh") -> DataFrame:
+    """Exports with one column per meter as one row per time and meter; values that are no number become null."""
+    meters = [c for c in wide.columns if c != time_column]
+    values = wide.select(time_column, *[F.col(f"`{c}`").cast("string").try_cast("double").alias(c) for c in meters])
+    return values.unpivot([time_column], [f"`{c}`" for c in meters], id_column, value_column)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -140,3 +158,13 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.save(path)
+
+
+def read_partitions(spark: SparkSession, path: str, written: DataFrame, partition: str, present: DataFrame) -> DataFrame:
+    """The partitions of ``path`` whose value is in ``present`` (one column), with the column types of ``written``.
+
+    Partitions of earlier runs stay on disk but are not returned, and text values such as ``007`` stay text. ``present``
+    is broadcast: it has one row per partition folder.
+    """
+    values = present.toDF("present").distinct()
+    return spark.read.schema(written.schema).parquet(path).join(F.broadcast(values), F.col(partition).eqNullSafe(F.col("present")), "left_semi")
