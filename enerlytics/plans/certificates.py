@@ -6,7 +6,7 @@ of one ``lmk_key`` are exact copies and collapse to one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -462,3 +462,28 @@ def top_saving_potential(spark: SparkSession, source: str, k: int = 15) -> DataF
     )
 
 
+DWELLING_CERTIFICATE_HISTORY_SQL = f"""WITH {UNIQUE_CERTIFICATES_CTE}
+SELECT uprn, lmk_key, CAST(row_number() OVER w AS INTEGER) AS sequence, inspection_date,
+       lead(inspection_date) OVER w AS superseded_on, lead(lmk_key) OVER w IS NULL AS is_current, current_energy_rating,
+       lag(current_energy_rating) OVER w AS previous_rating,
+       current_energy_efficiency - lag(current_energy_efficiency) OVER w AS efficiency_change,
+       energy_consumption_current - lag(energy_consumption_current) OVER w AS consumption_change
+FROM certs WHERE uprn IS NOT NULL
+WINDOW w AS (PARTITION BY uprn ORDER BY inspection_date, lodgement_datetime, lmk_key)"""
+
+
+def dwelling_certificate_history(spark: SparkSession, source: str) -> DataFrame:
+    """Each property's certificates in time: which is current, and what changed since the one before.
+
+    Certificates without a property number are left out. Certificates of one
+    day follow their lodgement time, then their key.
+    """
+    certs = certificates(spark, source).filter(F.col("uprn").isNotNull())
+    w = Window.partitionBy("uprn").orderBy("inspection_date", "lodgement_datetime", "lmk_key")
+    return certs.select(
+        "uprn", "lmk_key", F.row_number().over(w).alias("sequence"), "inspection_date",
+        F.lead("inspection_date").over(w).alias("superseded_on"), F.lead("lmk_key").over(w).isNull().alias("is_current"),
+        "current_energy_rating", F.lag("current_energy_rating").over(w).alias("previous_rating"),
+        (F.col("current_energy_efficiency") - F.lag("current_energy_efficiency").over(w)).alias("efficiency_change"),
+        (F.col("energy_consumption_current") - F.lag("energy_consumption_current").over(w)).alias("consumption_change"),
+    )

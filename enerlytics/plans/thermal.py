@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.thermal import rc_parameters
 from ..operators.curate import collapse_mean
+from ..operators.joins import sized_broadcast
 from ..operators.linear import cross_product_sums, fit_from_sums, predict
 from ..operators.series import interpolate, next_value
 from ..session import output_dir
@@ -107,6 +108,46 @@ def thermal_residuals(spark: SparkSession, source: str) -> DataFrame:
     return scored.join(rmse, list(KEYS)).select(*KEYS, "ts", "y", "fitted", "residual", "rmse")
 
 
+def rc_model_simulation(spark: SparkSession, source: str) -> DataFrame:
+    """Indoor temperature under each planned heating schedule, one step ahead and rolled out over the period.
+
+    Steps are the logged times for which there is a plan; the plan's power
+    replaces the metered one. Each step maps a temperature ``T`` to
+    ``keep * T + gain``. Steps of a day compose to one such map, so the days
+    of a period are chained first and then rolled out side by side.
+    """
+    filled = interpolate(curated_thermal(spark, source), list(KEYS), "ts", ["t_in", "t_ext", "solar_kw_m2"], chunk=_day_chunk())
+    logged = filled.select(*KEYS, "ts", *[F.col(f"{c}_filled").alias(c) for c in ("t_in", "t_ext", "solar_kw_m2")]).na.drop()
+    steps = logged.join(read_table(spark, source, "heating_plans"), ["dwelling_id", "ts"])
+    steps = steps.join(sized_broadcast(fit_thermal_bounded(spark, source).select(*KEYS, *COEFS)), list(KEYS), "left")
+    gain = F.col("a1") * F.col("t_ext") + F.col("a2") * F.col("power_kw") + F.col("a3") * F.col("solar_kw_m2")
+    steps = steps.withColumns({"keep": F.col("a4") - F.col("a1"), "gain": gain, "day": _day_chunk()})
+
+    series = [*KEYS, "scenario"]
+    days = steps.groupBy(*series, "day").agg(
+        F.first("keep").alias("keep"), F.array_sort(F.collect_list(F.struct("ts", "power_kw", "t_in", "gain"))).alias("steps")
+    )
+    through_day = F.struct(
+        F.pow("keep", F.size("steps")).alias("keep"),
+        F.aggregate("steps", F.lit(0.0), lambda t, s: t * F.col("keep") + s["gain"]).alias("gain"),
+    )
+    by_day = Window.partitionBy(*series).orderBy("day")
+    days = days.withColumn("map", through_day).withColumns({
+        "before": F.collect_list("map").over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+        "first": F.first(F.col("steps")[0]["t_in"]).over(by_day),
+    })
+    start = F.aggregate("before", F.col("first"), lambda t, d: t * d["keep"] + d["gain"])
+    path = F.aggregate(
+        "steps", F.array(F.col("start")), lambda t, s: F.concat(t, F.array(F.element_at(t, -1) * F.col("keep") + s["gain"]))
+    )
+    rolled = days.withColumn("start", start).withColumn("path", path)
+    rows = rolled.select(*series, "keep", "path", F.posexplode("steps").alias("place", "step"))
+    return rows.select(
+        *series, "step.ts", "step.power_kw", "step.t_in", (F.col("step.t_in") * F.col("keep") + F.col("step.gain")).alias("t_one_step"),
+        F.col("path")[F.col("place") + 1].alias("t_multi_step"),
+    )
+
+
 SENSOR_CORRELATIONS_SQL = """WITH c AS (
   SELECT dwelling_id, period, ts, avg(p_tot_w) / 1000 AS power_kw, avg(solar_w_m2) / 1000 AS solar_kw_m2,
          avg(t_external) AS t_ext, avg(t_average) AS t_in, avg(t_thermostat) AS t_thermostat, avg(t_bed1) AS t_bed1,

@@ -142,3 +142,37 @@ def tune_zone_regularisation(
     return cv.withColumn("best", F.row_number().over(best) == 1)
 
 
+ZONE_FORECAST_FEATURES_SQL = """WITH h AS (
+  SELECT ts, avg(temp) AS t, CAST(row_number() OVER (ORDER BY ts) - 1 AS DOUBLE) AS trend, hour(ts) AS h, month(ts) - 1 AS m,
+         isodow(ts) - 1 AS w
+  FROM station_temps GROUP BY ts
+)
+SELECT ts, unnest(['trend', 't', 't_2', 't_3', 't_h_' || h, 't_2_h_' || h, 't_3_h_' || h, 't_m_' || m, 't_2_m_' || m,
+                   't_3_m_' || m, 'm_' || m, 'h_d_int' || (24 * w + h), 'wd_' || w, 'h_' || h]) AS feature,
+       unnest([trend, t, t * t, t * t * t, t, t * t, t * t * t, t, t * t, t * t * t, 1, 1, 1, 1]) AS value
+FROM h"""
+
+
+def zone_forecast_features(spark: SparkSession, source: str, include_h_wd: bool = True) -> DataFrame:
+    """The regression's non-zero features of every hour by name, one row per hour and feature.
+
+    Months and weekdays count from 0 (January, Monday). ``include_h_wd`` adds
+    the plain hour and weekday indicators. Hours without a temperature keep
+    their rows, with null temperature terms.
+    """
+    hours = row_number_by(station_mean_temperature(spark, source), [], sortable(F.col("ts"), is_timestamp=True), [], name="place")
+    hour, month, weekday = F.hour("ts"), F.month("ts") - 1, F.weekday("ts")
+    t = F.col("station_mean")
+    one = F.lit(1.0)
+
+    def feature(value: F.Column, name: str, part: F.Column | None = None) -> F.Column:
+        full = F.lit(name) if part is None else F.concat(F.lit(name), part.cast("string"))
+        return F.struct(full.alias("feature"), value.alias("value"))
+
+    terms = [feature((F.col("place") - 1).cast("double"), "trend")]
+    for name, power in (("t", t), ("t_2", t * t), ("t_3", t * t * t)):
+        terms += [feature(power, name), feature(power, f"{name}_h_", hour), feature(power, f"{name}_m_", month)]
+    terms += [feature(one, "m_", month), feature(one, "h_d_int", weekday * 24 + hour)]
+    if include_h_wd:
+        terms += [feature(one, "wd_", weekday), feature(one, "h_", hour)]
+    return hours.select("ts", F.inline(F.array(*terms)))

@@ -59,6 +59,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "heating_schedules": _schema(
         ("dwelling_id", _S), ("scenario", _S), ("ts", _TS), ("power_kw", _D), ("t_end", _D)
     ),
+    "heating_plans": _schema(("dwelling_id", _S), ("scenario", _S), ("ts", _TS), ("power_kw", _D)),
+    "climate_normals": _schema(("site_id", _S), ("month", _I), ("hdd", _D), ("cdd", _D)),
     "tariffs": _schema(("tariff", _S), ("hour", _I), ("price", _D)),
     "zone_load": _schema(("zone_id", _S), ("ts", _TS), ("load", _D)),
     "station_temps": _schema(("station_id", _S), ("ts", _TS), ("temp", _D)),
