@@ -16,7 +16,7 @@ from ..functions.calendar import hour_of_week
 from ..operators.joins import sized_broadcast
 from ..operators.metrics import error_metrics
 from ..operators.ranking import row_number_by, sortable
-from ..operators.sparse_ols import cross_validate_ridge, fit_sparse, nonzero, score_sparse, sparse_sums
+from ..operators.sparse_ols import column_ranges, cross_validate_ridge, fit_sparse, nonzero, score_sparse, sparse_sums
 from ..session import output_dir
 from ..sources.tables import read_table, write_table
 
@@ -74,13 +74,15 @@ def vanilla_design(hours: DataFrame, temp: str = "temp", trend: str = "trend") -
     return F.array(*entries)
 
 
-def zone_design(spark: SparkSession, source: str) -> DataFrame:
+def zone_design(spark: SparkSession, source: str, shifted: bool = True) -> DataFrame:
     """Zone load rows with period, scaled target and sparse design.
 
     Temperature is the station mean; the trend counts all its hours from 0.
     Temperature, trend and load are min-max scaled with training bounds.
     Because the model has an intercept and the scaled powers span the same
     columns, predictions equal those of the design built on raw values.
+    With ``shifted`` off the temperature is only divided by its largest
+    size, so that its powers stay multiples of the raw ones.
     """
     temps = station_mean_temperature(spark, source).select("ts", F.col("station_mean").alias("temp_raw"))
     temps = row_number_by(temps, [], sortable(F.col("ts"), is_timestamp=True), [], name="trend_raw")
@@ -90,8 +92,11 @@ def zone_design(spark: SparkSession, source: str) -> DataFrame:
         F.min("temp_raw").alias("t_lo"), F.max("temp_raw").alias("t_hi"),
         F.min("trend_raw").alias("r_lo"), F.max("trend_raw").alias("r_hi"),
     )
+    temp = (F.col("temp_raw") - F.col("t_lo")) / (F.col("t_hi") - F.col("t_lo"))
+    if not shifted:
+        temp = F.col("temp_raw") / F.greatest(F.abs("t_lo"), F.abs("t_hi"))
     temps = temps.crossJoin(F.broadcast(tb)).select(
-        "ts", ((F.col("temp_raw") - F.col("t_lo")) / (F.col("t_hi") - F.col("t_lo"))).alias("temp"),
+        "ts", temp.alias("temp"),
         ((F.col("trend_raw") - F.col("r_lo")) / (F.col("r_hi") - F.col("r_lo"))).alias("trend"),
     )
     loads = read_table(spark, source, "zone_load").filter(F.col("load").isNotNull())
@@ -131,13 +136,14 @@ def tune_zone_regularisation(
 ) -> DataFrame:
     """Cross-validated ridge penalty per zone over powers of ten, folds fixed by a seeded hash of ts.
 
-    The penalty applies to the sum of squared errors on scaled data and
-    leaves the intercept free.
+    The penalty applies to the sum of squared errors with every feature and
+    the load min-max scaled, and leaves the intercept free.
     """
-    train = zone_design(spark, source).filter(F.col("period") == "train")
+    train = zone_design(spark, source, shifted=False).filter(F.col("period") == "train")
     train = train.withColumn("fold", F.pmod(F.xxhash64(F.lit(f"fold:{seed}"), F.col("ts")), F.lit(folds)).cast("int"))
     sums = sparse_sums(train, ["zone_id"], "x", "y", extra=["fold"])
-    cv = cross_validate_ridge(sums, ["zone_id"], "fold", N_TERMS + 1, penalties)
+    ranges = column_ranges(train.dropDuplicates(["ts"]), "x", N_TERMS + 1)
+    cv = cross_validate_ridge(sums, ["zone_id"], "fold", N_TERMS + 1, penalties, ranges)
     best = Window.partitionBy("zone_id").orderBy(F.col("cv_mse").asc_nulls_last(), F.col("penalty").asc())
     return cv.withColumn("best", F.row_number().over(best) == 1)
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from enerlytics.plans import forecast, normalised, thermal
+from enerlytics.plans import forecast, normalised, thermal, zones
 from enerlytics.plans.meters import CURATED_READINGS_CTE
 from enerlytics.plans.weather import CURATED_WEATHER_CTE
 
@@ -71,3 +72,27 @@ def test_recent_forecast_follows_the_load(spark):
     metered = got[~got.is_imputed]
     error = ((metered.actual - metered.predicted).abs() / metered.actual).groupby(metered.meter_id).mean()
     assert error.median() < 0.25
+
+
+def test_ridge_penalty_acts_on_scaled_features(spark):
+    got = zones.tune_zone_regularisation(spark, SMALL, penalties=(0.1, 100.0)).toPandas()
+    fold = F.pmod(F.xxhash64(F.lit("fold:42"), F.col("ts")), F.lit(zones.FOLDS)).alias("fold")
+    rows = zones.zone_design(spark, SMALL, shifted=False).where("period = 'train'").select("zone_id", fold, "x", "y").toPandas()
+    zone = got.zone_id.min()
+    rows = rows[rows.zone_id == zone]
+    design = np.zeros((len(rows), zones.N_TERMS + 1))
+    for at, entries in enumerate(rows.x):
+        for e in entries:
+            design[at, e["i"]] = e["v"]
+    low, high = design.min(axis=0), design.max(axis=0)
+    scaled = (design - low) / np.where(high > low, high - low, 1)
+    scaled[:, 0] = 1
+    y, fold = rows.y.to_numpy(), rows.fold.to_numpy()
+    for penalty in (0.1, 100.0):
+        free = np.diag([0.0] + [penalty] * zones.N_TERMS)
+        errors = []
+        for f in range(zones.FOLDS):
+            x = scaled[fold != f]
+            beta = np.linalg.solve(x.T @ x + free, x.T @ y[fold != f])
+            errors.append(np.mean((y[fold == f] - scaled[fold == f] @ beta) ** 2))
+        assert got[(got.zone_id == zone) & (got.penalty == penalty)].cv_mse.item() == pytest.approx(np.mean(errors), rel=1e-3)
