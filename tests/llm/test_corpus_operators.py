@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from enerlytics.llm import (
     chat_format, components, decontamination, jaccard_join, language_id, neighbours, packing, pseudo_likelihood, quality, repeated_spans,
     suffix_array, token_counts,
 )
+from enerlytics.llm.hashing import find_words, text_blocks
 from enerlytics.llm.rows import read
 from tests.conftest import MEDIUM, SMALL
 
@@ -190,6 +192,25 @@ def test_likelihood_prefers_text_in_order(spark):
     assert own > untrained + 0.3
 
 
+def test_likelihood_tells_words_of_one_class_apart(spark, monkeypatch):
+    # Made-up words. Without a trained model all classes are equally likely, so only the words' shares differ.
+    monkeypatch.setattr(pseudo_likelihood, "PART_WORDS", 50)
+    texts = [f"w{i % 300} w{i % 7} common" for i in range(900)] + ["w5 common", "w299 common", "common", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    frequent = find_words(next(text_blocks(pa.array(["common"])))).hash
+    untrained = np.zeros(sum(pseudo_likelihood.SIZES), np.float32)
+    got = {r.doc_id: r for r in pseudo_likelihood.score_documents(rows, frequent, untrained).collect()}
+    counts = Counter(w for t in texts for w in (t or "").split())
+    bucket = {w: int(find_words(next(text_blocks(pa.array([w])))).hash[0]) >> (64 - pseudo_likelihood.BUCKET_BITS) for w in counts}
+    sizes = Counter()
+    for w in counts.keys() - {"common"}:
+        sizes[bucket[w]] += counts[w]
+    share = {w: 1 if w == "common" else counts[w] / sizes[bucket[w]] for w in counts}
+    assert len(got) == len(texts)
+    for i, t in enumerate(texts):
+        assert got[i].log_likelihood == pytest.approx(sum(np.log(share[w] / pseudo_likelihood.CLASSES) for w in (t or "").split()), abs=1e-4)
+
+
 def test_odd_rows_and_empty_tables(spark, docs):
     key, weight = np.array([1], np.uint64), np.ones((1, 2)) / 2
     for frame in (docs, docs.limit(0)):
