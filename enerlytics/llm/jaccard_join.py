@@ -121,16 +121,17 @@ def linked_members(sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray,
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, block_grams: int = BLOCK_GRAMS) -> DataFrame:
-    """The class of each row of ``docs`` (doc_id, text): doc_id, key columns, class_id and n_links.
+    """The class of each row of ``docs`` (doc_id, text): doc_id, key columns, class_id, n_links and is_first.
 
     ``class_id`` is the smallest doc_id of the documents connected by similarities of at least ``similarity``; ``n_links``
     counts the other documents that are so similar to this one, copies included. Words are lower-cased; null and empty
-    texts are like no other and make a class of their own. Repeated rows are copies of each other.
+    texts are like no other and make a class of their own. Repeated rows are copies of each other. ``is_first`` marks the row
+    of the smallest doc_id of each class, null ids last and equal ids by the hash of their text, with all rows that repeat it.
     """
     spark = docs.sparkSession
     rows = written(sketches(docs), "sketches")
     node = rows.where("node is not null").groupBy("node").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("least"), F.min(F.struct("key_id", "key_text")).alias("key"), F.first("grams").alias("grams"), F.first("bands").alias("bands")
+        F.count("*").alias("copies"), F.min("doc_id").alias("least"), F.min(F.struct(F.isnull("doc_id").alias("no_id"), "key_id", "key_text")).alias("key"), F.first("grams").alias("grams"), F.first("bands").alias("bands")
     )
     band = node.select("node", F.explode("bands").alias("band"))
     bucket = band.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -138,7 +139,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, block_grams
     cluster = components(edges)
     known = node.drop("bands").join(cluster, "node")
     weight = known.groupBy("component").agg(F.sum("grams").alias("total")).select("component", F.ceil(F.col("total") / block_grams).cast("int").alias("blocks"), "total")
-    known = written(known.join(weight, "component").select("node", "copies", "component", "blocks", "grams", "key.*"), "clusters")
+    known = written(known.join(weight, "component").select("node", "copies", "component", "blocks", "grams", "key.key_id", "key.key_text"), "clusters")
     size = known.agg(F.count("*"), F.sum("grams")).first()
     groups = max(1, math.ceil((size[1] or 0) / block_grams))
 
@@ -178,19 +179,33 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, block_grams
     found = written(cells.groupBy("cell").applyInArrow(verify, "node long, linked long, links long"), "links")
     classes = components(found.select(F.col("node").alias("a"), F.col("linked").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    part = node.select("node", "copies", "least").join(classes, "node", "left").join(links, "node", "left")
+    part = node.select("node", "copies", "least", "key").join(classes, "node", "left").join(links, "node", "left")
     part = part.withColumn("component", F.coalesce("component", "node"))
-    least = part.groupBy("component").agg(F.min("least").alias("class_id"))
-    part = part.join(least, "component").select("node", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    return rows.join(part, "node", "left").select("doc_id", "key_id", "key_text", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+    least = part.groupBy("component").agg(F.min("least").alias("class_id"), F.min("key").alias("first"))
+    part = part.drop("key").join(least, "component").select("node", "class_id", "first", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    is_first = (F.col("key_id") == F.col("first.key_id")) & (F.col("key_text") == F.col("first.key_text"))
+    return rows.join(part, "node", "left").select(
+        "doc_id", "key_id", "key_text", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce(is_first, F.lit(True)).alias("is_first"),
+    )
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """``docs`` with one document of each class of near-duplicates: the one with the smallest doc_id."""
-    found = near_duplicates(docs.select("doc_id", "text"))
-    return keep_rows(docs, found.where("doc_id != class_id").select("key_id", "key_text").distinct(), "left_anti")
+    """``docs`` with exactly one row of each class of near-duplicates: the one with the smallest doc_id.
+
+    Null ids come last, equal ids go by the hash of their text, and rows equal in both by their other columns. Rows with null
+    or empty texts all stay.
+    """
+    linked = near_duplicates(docs.select("doc_id", "text")).where("n_links > 0")
+    keys = linked.groupBy("key_id", "key_text").agg(F.first("is_first").alias("is_first"), F.count("*").alias("n"))
+    keys = written(keys.where("not is_first or n > 1"), "copies")
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in ("doc_id", "text")]
+    repeated = keep_rows(docs, keys.where("is_first"), "left_semi")
+    row, order = F.struct(*[F.col(f"`{name}`") for name in docs.columns]), F.to_json(F.struct(F.lit(0).alias("_"), *others))
+    one = repeated.groupBy(*row_key()).agg(F.min_by(row, order).alias("row")).select("row.*")
+    return keep_rows(docs, keys, "left_anti").unionByName(one)
 
 
 def document_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
-    return near_duplicates(read(spark, source_dir, "documents").select("doc_id", "text")).drop("key_id", "key_text")
+    return near_duplicates(read(spark, source_dir, "documents").select("doc_id", "text")).drop("key_id", "key_text", "is_first")

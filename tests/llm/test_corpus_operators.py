@@ -228,3 +228,20 @@ def test_pipeline_stages_keep_all_columns(spark, docs, tmp_path):
         out = stage(spark, docs, SMALL)
         assert out.columns == docs.columns and out.schema["text"].dataType == docs.schema["text"].dataType, name
         assert 0 < out.count() <= docs.count()
+
+
+def test_one_copy_of_each_text_reaches_packing(spark, tmp_path):
+    # Made-up texts: rows that repeat an id, copies and near copies under other ids and without one, and empty texts.
+    r = random.Random(4)
+    first, second, third = (" ".join("".join(r.choices("abcdefgh", k=6)) for _ in range(90)) for _ in range(3))
+    texts = [(3, first), (3, first), (3, first), (5, first), (None, first), (9, f"{first} more"), (None, second), (None, second), (3, third), (3, third), (7, ""), (7, "")]
+    docs = spark.createDataFrame([(i, t, n, "other", len(t)) for n, (i, t) in enumerate(texts)], SCHEMA).repartition(3)
+    for number, (name, stage) in enumerate(STAGES[1:]):
+        stage(spark, docs, SMALL).write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}")
+        if name == "near duplicates":
+            kept = docs.collect()
+            assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(3, first), (0, second), (3, third), (7, ""), (7, "")])
+            assert {r.text: r.score for r in kept if r.text} == {first: 0, second: 6, third: 8}
+    packed = "".join(r.text for r in docs.collect())
+    assert [packed.count(t) for t in (first, second, third)] == [1, 1, 1]
