@@ -2,8 +2,9 @@
 
 Equal vectors are one node. The neighbour graph starts from exact neighbours within small blocks of vectors that lie close on
 random projections. Each round then brings together the neighbours of every node, in both directions, and compares them
-with each other: neighbours of neighbours are likely neighbours. Queries walk the finished graph greedily: the nearest nodes
-found so far are opened, and their neighbours compared, until nothing nearer turns up.
+with each other: neighbours of neighbours are likely neighbours. Rounds go on until few edges change. Queries walk the finished
+graph greedily: the nearest nodes found so far are opened, and their neighbours compared, until nothing nearer turns up. A
+sample of the queries is also compared with all vectors; while the walks miss too many of its neighbours, they are widened.
 """
 
 from __future__ import annotations
@@ -20,13 +21,17 @@ from enerlytics.llm.rows import read, written
 #: Neighbours kept of each node, and nodes of both directions that meet in a round.
 NEIGHBOURS = 20
 MEETING = 30
-ROUNDS = 3
+#: Share of new edges in a round from which on the graph counts as settled.
+SETTLED = 0.01
 #: Random projections that the graph starts from, and vectors per block.
 PROJECTIONS = 4
 BLOCK = 256
-#: Nodes that a query holds on to, and nodes opened in each step. Vectors without any cluster structure need this many.
+#: Nodes that a query holds on to at first, and nodes opened in each step. Vectors without any cluster structure need many.
 HELD = 1000
 OPENED = 250
+#: Share of the true neighbours that must be found, and queries that it is measured on.
+RECALL = 0.9
+SAMPLE = 100
 #: Queries whose vectors may be broadcast; beyond that they are shuffled.
 BROADCAST_QUERIES = 20_000
 
@@ -119,16 +124,42 @@ def descend(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     return best(graph.unionByName(dealt.mapInArrow(run, "a long, b long, distance double")), NEIGHBOURS)
 
 
+def settled(graph: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``graph`` after as many rounds as it takes until few edges are new."""
+    while True:
+        before, graph = graph, written(descend(graph, nodes), "graph")
+        if graph.join(before, ["a", "b"], "left_anti").count() <= SETTLED * graph.count():
+            return graph
+
+
+def true_neighbours(queries: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
+    """(query, node): the ``k`` nearest other nodes of a sample of the queries, compared with all nodes."""
+    sample = [(r["query"], r["node"], np.array(r["vector"], float)) for r in queries.orderBy(F.xxhash64("query"), "query").limit(SAMPLE).collect()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, vectors = batch.column(0).to_numpy(), matrix(batch.column(1)).astype(float)
+            for query, own, wanted in sample:
+                distance = ((vectors - wanted) ** 2).sum(axis=1)
+                near = np.lexsort((ids, distance))[: k + 1]
+                near = near[ids[near] != own][:k]
+                yield pa.record_batch({"a": np.full(len(near), query), "b": ids[near], "distance": distance[near]})
+
+    found = nodes.select("node", "vector").mapInArrow(run, "a long, b long, distance double")
+    return best(found, k).select(F.col("a").alias("query"), F.col("b").alias("node"))
+
+
 def distance_between(a: str, b: str) -> Column:
     """Euclidean distance of two vectors in double precision."""
     square = F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double")))
     return F.sqrt(F.aggregate(square, F.lit(0.0), lambda s, x: s + x))
 
 
-def search(queries: DataFrame, graph: DataFrame, nodes: DataFrame) -> DataFrame:
+def search(queries: DataFrame, graph: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
     """(query, node, distance): the nearest nodes found for each query (query, node, vector), its own included.
 
-    ``node`` of a query is where its walk begins.
+    ``node`` of a query is where its walk begins. Each time the walks miss too many of the ``k`` true neighbours, they hold
+    twice as many nodes and also begin at that many others, spread over all nodes. Once that is every node, none is missed.
     """
     asked = queries.select("query", F.col("vector").alias("wanted"))
     if asked.limit(BROADCAST_QUERIES + 1).count() <= BROADCAST_QUERIES:
@@ -136,16 +167,24 @@ def search(queries: DataFrame, graph: DataFrame, nodes: DataFrame) -> DataFrame:
     pool = queries.select("query", "node", F.lit(0.0).alias("distance"), F.lit(False).alias("opened"))
     order = Window.partitionBy("query").orderBy("distance", "node")
     vectors = nodes.select("node", "vector")
+    measured = F.col("query"), F.col("node"), distance_between("vector", "wanted").alias("distance"), F.lit(False).alias("opened")
+    truth, held = written(true_neighbours(queries, nodes, k), "sample"), HELD
+    wanted, n = RECALL * truth.count(), nodes.count()
     while True:
         place = F.row_number().over(Window.partitionBy("query").orderBy("opened", "distance", "node"))
         pool = pool.withColumn("now", ~F.col("opened") & (place <= OPENED))
         near = pool.where("now").join(graph, F.col("node") == F.col("a")).select("query", F.col("b").alias("node")).distinct()
-        fresh = near.join(pool.select("query", "node"), ["query", "node"], "left_anti").join(vectors, "node").join(asked, "query")
-        fresh = fresh.select("query", "node", distance_between("vector", "wanted").alias("distance"), F.lit(False).alias("opened"))
+        fresh = near.join(pool.select("query", "node"), ["query", "node"], "left_anti").join(vectors, "node").join(asked, "query").select(*measured)
         pool = pool.select("query", "node", "distance", (F.col("opened") | F.col("now")).alias("opened")).unionByName(fresh)
-        pool = written(pool.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HELD).drop("place"), "walk")
-        if pool.where("not opened").isEmpty():
+        pool = written(pool.withColumn("place", F.row_number().over(order)).where(F.col("place") <= held).drop("place"), "walk")
+        if not pool.where("not opened").isEmpty():
+            continue
+        if truth.join(pool, ["query", "node"], "left_semi").count() >= wanted:
             return pool.drop("opened")
+        held *= 2
+        others = vectors.where(F.pmod(F.xxhash64("node"), F.lit(n)) < held).crossJoin(asked).select(*measured)
+        others = others.join(pool.select("query", "node"), ["query", "node"], "left_anti")
+        pool = written(pool.withColumn("opened", F.lit(False)).unionByName(others), "walk")
 
 
 def nearest_neighbours(vectors: DataFrame, asked: Column, k: int = 10) -> DataFrame:
@@ -159,11 +198,9 @@ def nearest_neighbours(vectors: DataFrame, asked: Column, k: int = 10) -> DataFr
     least = rows.withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1)
     nodes = written(least.groupBy("vector").agg(F.min("vec_id").alias("node"), F.collect_list("vec_id").alias("members")), "vectors")
     head = nodes.select(F.size("vector")).first()
-    graph = written(first_graph(nodes, head[0] if head else 0), "graph")
-    for _ in range(ROUNDS):
-        graph = written(descend(graph, nodes), "graph")
+    graph = settled(written(first_graph(nodes, head[0] if head else 0), "graph"), nodes)
     queries = rows.where(asked).join(nodes, "vector").select(F.col("vec_id").alias("query"), "node", "vector")
-    found = search(queries, graph, nodes).join(nodes.select("node", F.explode("members").alias("vec_id")), "node").where("vec_id != query")
+    found = search(queries, graph, nodes, k).join(nodes.select("node", F.explode("members").alias("vec_id")), "node").where("vec_id != query")
     order = Window.partitionBy("query").orderBy("distance", "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select(F.col("query").alias("query_id"), "rank", "vec_id", F.col("distance").alias("score"))

@@ -172,6 +172,15 @@ def test_neighbours_reach_the_recall(spark):
     assert got[got.query_id == 100].sort_values("rank").vec_id.tolist() == list(range(100001, 100011))
 
 
+def test_narrow_searches_widen_until_the_recall_is_met(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "HELD", 12)
+    vectors = np.random.default_rng(2).normal(size=(3000, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = neighbours.nearest_neighbours(table, F.col("vec_id") % 60 == 0).toPandas()
+    true = {q: set(np.argsort(((vectors - vectors[q]) ** 2).sum(axis=1))[1:11]) for q in range(0, 3000, 60)}
+    assert np.mean([len(true[q] & set(got[got.query_id == q].vec_id)) / 10 for q in true]) >= 0.9
+
+
 def test_languages_of_held_out_documents(spark, docs):
     got = language_id.document_languages(spark, MEDIUM).where("held_out").join(read(spark, MEDIUM, "documents").select("doc_id", "lang"), "doc_id")
     assert got.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
