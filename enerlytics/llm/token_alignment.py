@@ -12,21 +12,25 @@ which can be hot, are joined by a shuffle.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enerlytics.llm.byte_bpe import PATTERN
 from enerlytics.llm.hashing import text_blocks
 from enerlytics.llm.rows import read, written
 
 #: Texts are encoded in blocks of about this many bytes; a longer text is a block of its own.
-BLOCK_BYTES = 500_000
+BLOCK_BYTES = 250_000
+#: Rows whose links a worker looks up at once.
+BATCH_ROWS = 256
 #: Pairs that every task knows; each takes 17 bytes.
 FREQUENT_PAIRS = 500_000
 
@@ -39,18 +43,23 @@ def byte_level_alphabet() -> dict[str, int]:
 
 
 class ByteLevel:
-    """A byte-level vocabulary in the ``tokenizers`` format; every text gets a blank in front."""
+    """A byte-level vocabulary in the ``tokenizers`` format; every text gets a blank in front.
+
+    Its ids must follow the order of its merges. They are then ranks, with which ``tiktoken`` gives the same ids in a quarter
+    of the time.
+    """
 
     def __init__(self, content: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.library = tokenizers.Tokenizer.from_str(content.decode())
-        self.library.encode_special_tokens = True
-        alphabet = byte_level_alphabet()
-        size = self.library.get_vocab_size()
-        self.token = [bytes(alphabet.get(c, 0) for c in self.library.id_to_token(i) or "") for i in range(size)]
+        model, alphabet = json.loads(content)["model"], byte_level_alphabet()
+        merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+        if [model["vocab"][m] for m in merged] != list(range(256, 256 + len(merged))):
+            raise ValueError("the ids of this vocabulary do not follow its merges")
+        ranks = {bytes(map(alphabet.__getitem__, name)): i for name, i in model["vocab"].items() if i < 256 + len(merged)}
+        self.token = sorted(ranks, key=ranks.__getitem__)
+        self.library = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.library.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        return [self.library.encode_ordinary(" " + t) for t in texts]
 
 
 class Pieces:
@@ -65,6 +74,10 @@ class Pieces:
         return self.library.encode(texts, num_threads=1)
 
 
+#: Larger than any place of a common end.
+NOWHERE = np.int64(2**63 - 1)
+
+
 def ragged(first: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The numbers ``first[i]`` to ``first[i] + size[i] - 1`` of every i, one after the other."""
     ends = np.cumsum(size)
@@ -77,32 +90,37 @@ def shared_cuts(a_ends: np.ndarray, b_ends: np.ndarray, a_bounds: np.ndarray, b_
     ``a_ends`` and ``b_ends`` are ascending byte offsets. Text i has the tokens ``a_bounds[i]`` to ``a_bounds[i + 1]`` and
     those of B likewise; both sides of a text end together.
     """
-    stretch = np.stack([a_bounds[:-1], a_bounds[1:], b_bounds[:-1], b_bounds[1:]])
+    stretch = np.stack([a_bounds[:-1], a_bounds[1:], b_bounds[:-1], b_bounds[1:]]).astype(np.int32)
     stretch = stretch[:, stretch[1] > stretch[0]]
-    reach = np.zeros(stretch.shape[1], np.int64)
+    reach = np.zeros(stretch.shape[1], np.int32)
     groups = []
     while stretch.shape[1]:
-        a_low, a_high, b_low, b_high = stretch
-        middle = (a_low + a_high - 1) // 2
-        first, last = np.maximum(a_low, middle - reach), np.minimum(a_high - 1, middle + reach + 1)
-        whole = (first == a_low) & (last == a_high - 1) | (b_high - b_low == 1)
-        size = np.maximum(last - first, 0)
-        near = ragged(first, size)
+        one = (stretch[1] - stretch[0] == 1) | (stretch[3] - stretch[2] == 1)
+        groups.append(stretch[1::2, one])
+        stretch, reach = stretch[:, ~one], reach[~one]
+        if not stretch.shape[1]:
+            break
+        middle = (stretch[0] + stretch[1]) // 2 - 1
+        first, last = np.maximum(stretch[0], middle - reach), np.minimum(stretch[1] - 2, middle + reach)
+        near = ragged(first, last - first + 1)
         other = np.searchsorted(b_ends, a_ends[near])
-        own = np.repeat(np.arange(len(size)), size)
-        common = np.flatnonzero(b_ends[other] == a_ends[near])
-        common = common[np.argsort(np.abs(near[common] - middle[own[common]]), kind="stable")]
-        cut, at = np.unique(own[common], return_index=True)
-        a_cut, b_cut = near[common[at]] + 1, other[common[at]] + 1
-        missed = np.ones(len(size), bool)
-        missed[cut] = False
-        groups.append(stretch[1::2, missed & whole])
-        again = missed & ~whole
-        low, high = stretch[:, cut].copy(), stretch[:, cut].copy()
-        low[1], low[3], high[0], high[2] = a_cut, b_cut, a_cut, b_cut
-        reach = np.concatenate([np.zeros(2 * len(cut), np.int64), 2 * reach[again] + 1])
-        stretch = np.concatenate([low, high, stretch[:, again]], axis=1)
-    ends = np.concatenate(groups, axis=1) if groups else np.zeros((2, 0), np.int64)
+        start = np.cumsum(last - first + 1) - (last - first + 1)
+        # Of each stretch's common ends, the nearest to its middle; its place is kept in the low bits.
+        place = np.abs(near - np.repeat(middle, last - first + 1)) << 32 | np.arange(len(near))
+        place[b_ends[other] != a_ends[near]] = NOWHERE
+        place = np.minimum.reduceat(place, start)
+        hit = place != NOWHERE
+        place = place[hit] & 0xFFFFFFFF
+        whole = ~hit & (first == stretch[0]) & (last == stretch[1] - 2)
+        groups.append(stretch[1::2, whole])
+        # Stretches stay in text order, which keeps the search in the other side's ends fast.
+        times = 2 * hit + (~hit & ~whole)
+        low = (np.cumsum(times) - times)[hit]
+        stretch, reach = np.repeat(stretch, times, axis=1), np.repeat(2 * reach + 1, times)
+        stretch[1, low] = stretch[0, low + 1] = near[place] + 1
+        stretch[3, low] = stretch[2, low + 1] = other[place] + 1
+        reach[low] = reach[low + 1] = 0
+    ends = np.concatenate(groups, axis=1) if groups else np.zeros((2, 0), np.int32)
     return tuple(ends[:, np.argsort(ends[0])])
 
 
@@ -128,12 +146,11 @@ def align_texts(docs: DataFrame, byte_level_path: str, pieces_path: str) -> Data
             for block in text_blocks(batch.column(1), BLOCK_BYTES):
                 texts = [t or "" for t in batch.column(1).slice(block.first, block.n).to_pylist()]
                 coded = [side.encode(texts) for side in sides]
-                for i, text in enumerate(texts):
-                    spelled = b" " + text.encode()
-                    if not text or any(b"".join(map(side.token.__getitem__, ids[i])) != spelled for side, ids in zip(sides, coded)):
+                for i, text in enumerate(texts):  # the byte-level side spells every text
+                    if not text or b"".join(map(sides[1].token.__getitem__, coded[1][i])) != b" " + text.encode():
                         coded[0][i] = coded[1][i] = []
                 bounds = [np.cumsum([0, *map(len, ids)]) for ids in coded]
-                a, b = (np.fromiter((t for own in ids for t in own), np.int32, bound[-1]) for ids, bound in zip(coded, bounds))
+                a, b = (np.concatenate([np.array(own, np.int32) for own in ids]) for ids in coded)
                 a_cut, b_cut = shared_cuts(np.cumsum(sizes[0][a]), np.cumsum(sizes[1][b]), *bounds)
                 last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
                 last_a[a_cut - 1], last_b[b_cut - 1] = 1, 1
@@ -176,7 +193,7 @@ def link_commonness(aligned: DataFrame, frequent_pairs: int = FREQUENT_PAIRS) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, count, best = shared.value
-        for batch in batches:
+        for batch in (whole.slice(i, BATCH_ROWS) for whole in batches for i in range(0, whole.num_rows, BATCH_ROWS)):
             a, b = batch.column("link_a"), batch.column("link_b")
             links = (a.flatten().to_numpy().astype(np.int64) << 32) | b.flatten().to_numpy()
             n_links = a.value_lengths().to_numpy()
