@@ -26,10 +26,10 @@ from enerlytics.llm.suffix_array import common_prefixes, find, suffix_array
 SPAN = 200
 ANCHOR = 40
 #: Bytes of text that a shard sorts, and the most segments of one anchor that it takes.
-SHARD_BYTES = 3_000_000
-SHARD_SEGMENTS = 6_000
+SHARD_BYTES = 1_000_000
+SHARD_SEGMENTS = 3_000
 #: Windows are looked for in stretches of this many bytes, so that a position fits beside its hash.
-STRETCH = 1 << 21
+STRETCH = 1 << 19
 PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -89,13 +89,12 @@ def repeated_windows(data: np.ndarray, bounds: np.ndarray, count: np.ndarray, se
     pairs across the two count.
     """
     size = np.diff(bounds)
-    offset = np.arange(len(data)) - np.repeat(bounds[:-1], size)
-    window = offset < np.repeat(count, size)
+    window = np.repeat(np.tile([True, False], len(count)), np.stack([count, size - count], axis=1).ravel())
     theirs = np.repeat(searched, size)
     own = data[~theirs]
     order = suffix_array(own)
     start_of_group = common_prefixes(own, order, SPAN) < SPAN
-    group = np.cumsum(start_of_group) - 1
+    group = np.cumsum(start_of_group, dtype=np.int32) - 1
     is_window = window[~theirs][order]
     out = np.zeros(len(data), bool)
     if searched.any():

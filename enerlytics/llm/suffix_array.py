@@ -18,7 +18,7 @@ def leading_words(data: np.ndarray, beyond: int = 0) -> np.ndarray:
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes of ``data`` in order, by Larsson and Sadakane's refinement.
+    """Starts of all suffixes of ``data`` (under 2**31 bytes) in order, by Larsson and Sadakane's refinement.
 
     Suffixes are sorted by seven bytes first. Each round then sorts the groups that are still tied by the rank of the
     suffix as many bytes further on as are already settled, which doubles that number; settled groups are left alone.
@@ -26,16 +26,17 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     n = len(data)
     # Seven bytes, then how many of them there are: the end of the data sorts before a zero byte.
     words = leading_words(data) & ~np.uint64(255) | np.minimum(n - np.arange(n), 7).astype(np.uint64)
-    order = np.argsort(words)
+    order = np.argsort(words).astype(np.int32)
     if not n:
         return order
-    rank = np.zeros(n + 1, np.int64)  # one past the place of the group's first suffix; 0 stands for the end of the data
+    rank = np.zeros(n + 1, np.int32)  # one past the place of the group's first suffix; 0 stands for the end of the data
     key = words[order]
-    tied, depth = np.arange(n), 7
+    del words
+    tied, depth = np.arange(n, dtype=np.int32), 7
     while True:
         new = np.ones(len(tied), bool)
         new[1:] = key[1:] != key[:-1]
-        group = tied[np.maximum.accumulate(np.where(new, np.arange(len(tied)), 0))]
+        group = tied[np.maximum.accumulate(np.where(new, np.arange(len(tied), dtype=np.int32), 0))]
         rank[order[tied]] = group + 1
         single = new & np.append(new[1:], True)
         tied, group = tied[~single], group[~single]
@@ -55,10 +56,10 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, most: int, lane: int =
     text is walked in lanes of ``lane`` positions side by side, so each comparison starts from what its lane has.
     """
     n = len(data)
-    before = np.full(n, -1)
+    before = np.full(n, -1, np.int32)
     before[order[1:]] = order[:-1]
     words = leading_words(data, most + 8)
-    shared, have = np.zeros(n, np.int64), np.zeros(-(-n // lane), np.int64)
+    shared, have = np.zeros(n, np.int32), np.zeros(-(-n // lane), np.int64)
     for step in range(lane):
         at = np.arange(step, n, lane)
         have = np.maximum(have[: len(at)] - 1, 0)
