@@ -7,8 +7,10 @@ ways to cut it into pieces, found with the forward algorithm; a text is as likel
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,9 @@ from enerlytics.llm.sampling import is_held_out, labelled_sample
 
 #: Labelled documents per language that the piece probabilities are estimated on.
 TRAINING_DOCUMENTS = 3000
-#: Longest piece in bytes; a longer word than WORD_BYTES is read in parts of that length.
-PIECE_BYTES = 10
-WORD_BYTES = 48
+#: Words of up to this many bytes are scored side by side; longer ones one by one, this many bytes at a time.
+WORD_BYTES = 32
+PART_BYTES = 1 << 16
 UNKNOWN = "und"
 BLANK = 32
 
@@ -37,10 +39,19 @@ def piece_bytes(library: sentencepiece.SentencePieceProcessor, i: int) -> bytes:
     return library.id_to_piece(i).replace("▁", " ").encode()
 
 
-def learn_pieces(rows: DataFrame, model: bytes) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Languages, hashes of the vocabulary's pieces (sorted), and piece probabilities by piece and language.
+class Pieces(NamedTuple):
+    """Piece probabilities: sorted hashes of the pieces, probabilities by piece and language, and the longest piece in bytes."""
 
-    ``rows`` has text and lang. Counts come from the public tokenizer's own segmentation; half a count is added to each piece.
+    keys: np.ndarray
+    weight: np.ndarray
+    longest: int
+
+
+def learn_pieces(rows: DataFrame, model: bytes) -> tuple[list[str], Pieces]:
+    """The languages of ``rows`` (text, lang) and their piece probabilities; without any language, no languages.
+
+    Counts come from the public tokenizer's own segmentation; half a count is added to each piece.
+    Pieces that no lower-cased word can hold are left out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,13 +70,16 @@ def learn_pieces(rows: DataFrame, model: bytes) -> tuple[list[str], np.ndarray,
     texts = [piece_bytes(library, i) for i in range(len(library))]
     weight = np.full((len(texts), len(languages)), 0.5)
     weight[found["piece"], np.searchsorted(languages, found["lang"])] += found["n"]
-    usable = np.array([0 < len(t) <= PIECE_BYTES and not library.is_control(i) and not library.is_unknown(i) for i, t in enumerate(texts)])
+    if not languages:
+        return [], Pieces(np.zeros(0, np.uint64), weight, 0)
+    spelled = re.compile(rb" |( ?[0-9a-z\x80-\xff]+)").fullmatch
+    usable = np.array([spelled(t) is not None and not library.is_control(i) and not library.is_unknown(i) for i, t in enumerate(texts)])
     weight = weight[usable] / weight[usable].sum(axis=0)
     keys = np.array([hash_bytes(t) for t, u in zip(texts, usable) if u], np.uint64)
     unique, first = np.unique(keys, return_inverse=True)
     merged = np.zeros((len(unique), len(languages)))
     np.add.at(merged, first, weight)  # a byte and a one-letter piece may spell the same text
-    return languages, unique, merged
+    return languages, Pieces(unique, merged, max(len(t) for t, u in zip(texts, usable) if u))
 
 
 def hash_bytes(text: bytes) -> np.uint64:
@@ -75,20 +89,20 @@ def hash_bytes(text: bytes) -> np.uint64:
     return mix(np.array([value], np.uint64))[0]
 
 
-def word_likelihood(spelled: np.ndarray, length: np.ndarray, keys: np.ndarray, weight: np.ndarray) -> np.ndarray:
+def word_likelihood(spelled: np.ndarray, length: np.ndarray, pieces: Pieces) -> np.ndarray:
     """Log-probability of each word in each language, summed over all its segmentations.
 
     ``spelled`` has one word per row (bytes, padded) and is sorted by falling ``length``, so that the words that reach a
     position are the first rows. A forward step adds, for each piece that may end there, the sum so far times its probability.
     """
-    n, width = spelled.shape
+    (n, width), (keys, weight, longest) = spelled.shape, pieces
     sums = np.zeros((width + 1, n, weight.shape[1]))
     sums[0] = 1.0
     value, reach = BYTE_VALUE[spelled], [int(np.searchsorted(-length, -i, side="right")) for i in range(width + 1)]
     gram = np.zeros((width, n), np.uint64)  # gram[s]: hash of the bytes from s to the present end
     for end in range(1, width + 1):
         m = reach[end]
-        for start in range(max(0, end - PIECE_BYTES), end):
+        for start in range(max(0, end - longest), end):
             gram[start, :m] = gram[start, :m] * np.uint64(BASE) + value[:m, end - 1]
             key = mix(gram[start, :m])
             at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
@@ -97,11 +111,40 @@ def word_likelihood(spelled: np.ndarray, length: np.ndarray, keys: np.ndarray, w
     return np.log(np.maximum(sums[length, np.arange(n)], 1e-300))
 
 
-def identify(docs: DataFrame, languages: list[str], keys: np.ndarray, weight: np.ndarray) -> DataFrame:
+def long_word_likelihood(word: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """As :func:`word_likelihood`, for one word (bytes) of any length.
+
+    Only the sums that a piece can still reach are kept, scaled so that they neither vanish nor overflow.
+    """
+    keys, weight, longest = pieces
+    sums, scale = [np.ones(weight.shape[1])], 0.0
+    for begin in range(0, len(word), PART_BYTES):
+        text = word[max(0, begin - longest) : begin + PART_BYTES]
+        fresh, value, gram = min(begin, longest), BYTE_VALUE[text], np.zeros(len(text), np.uint64)
+        ending: list[list[tuple[int, int]]] = [[] for _ in text]
+        for size in range(1, min(longest, len(text)) + 1):
+            gram = gram[: len(text) - size + 1] * np.uint64(BASE) + value[size - 1 :]
+            key = mix(gram)
+            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            for start in np.flatnonzero(keys[at] == key).tolist():
+                ending[start + size - 1].append((size, at[start]))
+        for known in ending[fresh:]:
+            sums.append(sum((sums[-size] * weight[piece] for size, piece in known), np.zeros(weight.shape[1])))
+            if len(sums) > 2 * longest:
+                most = max(s.max() for s in sums[-longest:]) or 1.0
+                sums, scale = [s / most for s in sums[-longest:]], scale + np.log(most)
+    return np.log(np.maximum(sums[-1], 1e-300)) + scale
+
+
+def identify(docs: DataFrame, languages: list[str], pieces: Pieces) -> DataFrame:
     """doc_id, the likeliest of ``languages`` and its probability, for each row of ``docs`` (doc_id, text).
 
-    Null texts and texts without any letter are ``und`` with probability 0. Equal likelihoods go to the first language.
+    Null texts and texts without any letter are ``und`` with probability 0, and so is every text if there are no languages.
+    Equal likelihoods go to the first language.
     """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    if not languages:
+        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,28 +152,27 @@ def identify(docs: DataFrame, languages: list[str], keys: np.ndarray, weight: np
             for block in text_blocks(batch.column(1), 1 << 22):
                 total, lettered = np.zeros((block.n, len(languages))), np.zeros(block.n, bool)
                 words = find_words(block)
-                long = words.end - words.start > WORD_BYTES
-                value, row, start, length = words.hash[~long], words.row[~long], words.start[~long], (words.end - words.start)[~long]
-                if long.any():
-                    parts = -(-(words.end - words.start)[long] // WORD_BYTES)
-                    shift = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-                    at = np.repeat(words.start[long], parts) + shift * WORD_BYTES
-                    value, row, start = np.concatenate([value, mix(at.astype(np.uint64))]), np.concatenate([row, np.repeat(words.row[long], parts)]), np.concatenate([start, at])
-                    length = np.concatenate([length, np.minimum(np.repeat(words.end[long], parts) - at, WORD_BYTES)])
-                if len(value):
-                    _, first, which = np.unique(value, return_index=True, return_inverse=True)
-                    order = np.argsort(-length[first], kind="stable")
+                size = words.end - words.start
+                if len(size):
+                    _, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
+                    start, length = words.start[first], size[first]
+                    order = np.argsort(-length, kind="stable")
                     scored = np.zeros((len(first), len(languages)))
-                    for some in np.array_split(order, max(1, len(order) // 20_000)):
-                        size = length[first[some]]
+                    n_long = np.count_nonzero(length > WORD_BYTES)
+                    for i in order[:n_long]:
+                        scored[i] = long_word_likelihood(np.append(np.uint8(BLANK), WORD_BYTE[block.data[start[i] : start[i] + length[i]]]), pieces)
+                    for some in np.array_split(order[n_long:], len(order) // 20_000 + 1):
+                        if not len(some):
+                            continue
+                        size = length[some]
                         spelled = np.zeros((len(some), size.max() + 1), np.uint8)
                         spelled[:, 0] = BLANK
                         column = np.arange(size.max())
                         inside = column < size[:, None]
-                        spelled[:, 1:][inside] = WORD_BYTE[block.data[(start[first[some]][:, None] + column)[inside]]]
-                        scored[some] = word_likelihood(spelled, size + 1, keys, weight)
+                        spelled[:, 1:][inside] = WORD_BYTE[block.data[(start[some][:, None] + column)[inside]]]
+                        scored[some] = word_likelihood(spelled, size + 1, pieces)
                     for k in range(len(languages)):
-                        total[:, k] = np.bincount(row, scored[which, k], block.n)
+                        total[:, k] = np.bincount(words.row, scored[which, k], block.n)
                     letters = (block.data | 32) - 97 < 26
                     lettered = np.diff(np.concatenate([[0], np.cumsum(letters)])[block.bounds]) > 0
                 for i in np.flatnonzero(~lettered):
@@ -141,7 +183,6 @@ def identify(docs: DataFrame, languages: list[str], keys: np.ndarray, weight: np
                 scores.append(np.where(lettered, share, 0.0))
             yield pa.record_batch([batch.column(0), pa.array(names, pa.string()), pa.array(np.concatenate([*scores, np.zeros(0)]))], names=["doc_id", "lang_pred", "score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
 
 

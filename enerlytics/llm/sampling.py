@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from enerlytics.llm.rows import free_name
+
 
 def is_held_out(id_column: str = "doc_id") -> Column:
     """Every third document, by a checksum of its id, is kept from training."""
@@ -17,6 +19,7 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int, id_column: str
     Rows without label take no part. A label with fewer rows keeps them all.
     """
     known = rows.where(F.col(label).isNotNull())
-    share = known.groupBy(label).agg((F.lit(float(per_label)) / F.count("*")).alias("share"))
+    name = free_name(rows, "share")
+    share = known.groupBy(label).agg((F.lit(float(per_label)) / F.count("*")).alias(name))
     chance = F.pmod(F.xxhash64(F.col(id_column), F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    return known.join(F.broadcast(share), label).where(chance < F.col("share")).drop("share")
+    return known.join(F.broadcast(share), label).where(chance < F.col(name)).drop(name)

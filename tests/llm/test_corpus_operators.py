@@ -186,6 +186,36 @@ def test_languages_of_held_out_documents(spark, docs):
     assert got.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_word_likelihoods_sum_all_segmentations(monkeypatch):
+    monkeypatch.setattr(language_id, "PART_BYTES", 50)
+    random_, library = np.random.default_rng(6), sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    texts = sorted({t for t in (language_id.piece_bytes(library, i) for i in range(3, 9000)) if b" " not in t[1:]} | {bytes([b]) for b in range(256)})
+    keys = np.array([language_id.hash_bytes(t) for t in texts], np.uint64)
+    order, weight = np.argsort(keys), random_.random((len(texts), 2)) / 100
+    pieces, share = language_id.Pieces(keys[order], weight[order], max(map(len, texts))), dict(zip(texts, weight))
+    for word in (b" the", " été".encode(), b" internationalisation", " 漢字かな交じり文".encode() * 9, b" " + b"extraordinarily" * 40):
+        sums, scale = [np.ones(2)], 0.0
+        for end in range(1, len(word) + 1):
+            new = sum(sums[s] * share[word[s:end]] for s in range(end) if word[s:end] in share)
+            sums, scale = [x / new[0] for x in (*sums, new)], scale + np.log(new[0])
+        want, read_ = np.log(sums[-1]) + scale, np.frombuffer(word, np.uint8)
+        assert language_id.long_word_likelihood(read_, pieces) == pytest.approx(want)
+        if len(word) <= language_id.WORD_BYTES:
+            assert language_id.word_likelihood(read_[None], np.array([len(word)]), pieces)[0] == pytest.approx(want)
+
+
+def test_no_language_to_learn_from(spark, docs):
+    with open(MODEL, "rb") as file:
+        learned = language_id.learn_pieces(docs.select("text", F.lit(None).cast("string").alias("lang")).where("lang is not null"), file.read())
+    assert {r.lang_pred for r in language_id.identify(docs, *learned).collect()} == {"und"}
+
+
+def test_labels_with_clashing_columns(spark):
+    labels = read(spark, SMALL, "labels").withColumns({"share": F.lit("x"), "text": F.lit("y"), "label": F.lit(2)})
+    weights, _ = quality.fitted_on_labels(read(spark, SMALL, "documents"), labels)
+    assert np.array_equal(weights, quality.fitted_on_labels(read(spark, SMALL, "documents"), read(spark, SMALL, "labels"))[0])
+
+
 def test_quality_of_held_out_documents(spark):
     got = quality.document_quality(spark, MEDIUM).where("held_out").join(read(spark, MEDIUM, "labels"), "doc_id").toPandas()
     assert (got.predicted == got.quality).mean() > 0.95
@@ -221,12 +251,12 @@ def test_likelihood_tells_words_of_one_class_apart(spark, monkeypatch):
 
 
 def test_odd_rows_and_empty_tables(spark, docs):
-    key, weight = np.array([1], np.uint64), np.ones((1, 2)) / 2
+    pieces = language_id.Pieces(np.array([1], np.uint64), np.ones((1, 2)) / 2, 1)
     for frame in (docs, docs.limit(0)):
         n = frame.count()
         assert quality.score_quality(frame, *quality.fit(frame.limit(0).withColumn("label", F.lit(1)))).count() == n
         assert pseudo_likelihood.score_documents(frame, np.zeros(0, np.uint64), pseudo_likelihood.fit(frame, np.zeros(0, np.uint64))).count() == n
-        found = language_id.identify(frame, ["aa", "bb"], key, weight).collect()
+        found = language_id.identify(frame, ["aa", "bb"], pieces).collect()
         assert len(found) == n and {r.lang_pred for r in found if r.doc_id in (0, 1, 2, 3, 16, 17)} <= {"und"}
         assert jaccard_join.near_duplicates(frame).count() == repeated_spans.remove_repeats(frame).count() == n
     assert packing.pack_documents(docs.limit(0)).count() == 0
