@@ -141,6 +141,15 @@ def interpolate(
     return joined.withColumns(filled).select(*out_cols)
 
 
+def row_positions(df: DataFrame, keys: Sequence[str], order: str, chunk: Column | str | None = None, name: str = "position") -> DataFrame:
+    """Add each row's place in its series, from 0. Chunks are numbered apart and shifted by the rows before them."""
+    part = [*keys, "_chunk"]
+    local = with_chunk(df, chunk).filter(_present(part)).withColumn("_rn", F.row_number().over(Window.partitionBy(*part).orderBy(order)))
+    before = _before(Window.partitionBy(*keys).orderBy("_chunk"))
+    shift = local.groupBy(*part).agg(F.count(F.lit(1)).alias("_n")).withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return local.join(shift, part).withColumn(name, F.col("_off") + F.col("_rn") - 1).select(*df.columns, name)
+
+
 def next_value(
     df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str], chunk: Column | str | None = None,
     prefix: str = "next_",

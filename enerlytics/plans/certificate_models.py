@@ -197,7 +197,7 @@ def compare_feature_sets(spark: SparkSession, source: str, seed: int = SEED) ->
     }
     expanded = expanded.withColumns(active).cache()
     sums = cell_sums(expanded.filter(F.col("split") == "train"), ["feature_set"], [], blocks, TARGET)
-    coefs = fit_cells(sums, ["feature_set"], [], blocks)
+    coefs = fit_cells(sums, ["feature_set"], [], blocks, absent_as_mean=False)
     # An unseen test level gets the extra, never-fitted slot, whose coefficient is 0.
     scored = expanded.join(F.broadcast(coefs.drop("n")), "feature_set").withColumn(
         "prediction", cell_prediction([], blocks)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.thermal import rc_parameters
 from ..operators.curate import collapse_mean
 from ..operators.joins import sized_broadcast
+from ..operators.lags import lagged_correlations
 from ..operators.linear import cross_product_sums, fit_from_sums, predict
 from ..operators.series import interpolate, next_value
 from ..session import output_dir
@@ -75,11 +76,20 @@ def thermal_design(spark: SparkSession, source: str) -> DataFrame:
     return design.na.drop(subset=needed)
 
 
+def _periods(spark: SparkSession, source: str) -> DataFrame:
+    """Every measurement period, whatever its rows hold."""
+    return read_table(spark, source, "thermal_logs").select(*KEYS).na.drop().distinct()
+
+
 def _fit(spark: SparkSession, source: str, bounded: bool) -> DataFrame:
     design = thermal_design(spark, source)
     sums = cross_product_sums(design, list(KEYS), list(FEATURES), "y")
     bounds = {3: A4_BOUNDS} if bounded else None
     coefs = fit_from_sums(sums, list(KEYS), list(FEATURES), bounded=bounds, coef_names=list(COEFS))
+    # A period without a complete row has nothing to sum, but still an answer.
+    coefs = _periods(spark, source).join(sized_broadcast(coefs), list(KEYS), "left").withColumns(
+        {"n": F.coalesce("n", F.lit(0).cast("long")), "status": F.coalesce("status", F.lit("singular"))}
+    )
     params = rc_parameters(F.col("a1"), F.col("a2"), F.col("a3"), DT_H)
     return coefs.withColumns(params)
 
@@ -108,6 +118,48 @@ def thermal_residuals(spark: SparkSession, source: str) -> DataFrame:
     return scored.join(rmse, list(KEYS)).select(*KEYS, "ts", "y", "fitted", "residual", "rmse")
 
 
+def thermal_fit_transfer(spark: SparkSession, source: str) -> DataFrame:
+    """The error of each period's fitted model on every measurement period of its dwelling, the own one included.
+
+    Whether thermal parameters hold at another time shows in how much the error rises. Each period is reduced once to the
+    cross-products of its steps; a model's error follows from these, so no row is scored once per model. Steps are taken as
+    changes of the indoor temperature, which are small, so that the sums stay exact.
+    """
+    terms = ("change", *FEATURES)
+    steps = thermal_design(spark, source).withColumn("change", F.col("y") - F.col("t_in"))
+    pairs = [(a, b) for i, a in enumerate(terms) for b in terms[i:]]
+    sums = [F.sum(F.col(a) * F.col(b)).alias(f"{a}*{b}") for a, b in pairs] + [F.sum(a).alias(f"sum_{a}") for a in terms]
+    moments = steps.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("rows"), *sums, (F.count(F.lit(1)) * F.var_pop("y")).alias("tss"), (F.min("y") == F.max("y")).alias("flat")
+    )
+    tests = _periods(spark, source).join(moments, list(KEYS), "left").withColumnRenamed("period", "test_period")
+    fits = fit_thermal_bounded(spark, source).select("dwelling_id", F.col("period").alias("fit_period"), *COEFS)
+    weights = {"change": F.lit(1.0)} | {f: -F.col(a) for f, a in zip(FEATURES, COEFS)}
+    weights["t_in"] = 1 - F.col("a4")  # the change already holds one t_in
+    rss = sum(((1 if a == b else 2) * weights[a] * weights[b] * F.col(f"`{a}*{b}`") for a, b in pairs), F.lit(0.0))
+    error = sum((weights[a] * F.col(f"sum_{a}") for a in terms), F.lit(0.0))
+    scored = fits.join(sized_broadcast(tests), "dwelling_id").withColumns({"rss": F.greatest(rss, F.lit(0.0)), "error": error})
+    scored = scored.withColumn("rss", F.when(F.col("a1").isNotNull(), F.col("rss")))
+    return scored.select(
+        "dwelling_id", "fit_period", "test_period", F.coalesce("rows", F.lit(0)).cast("long").alias("n"),
+        F.sqrt(F.col("rss") / F.col("rows")).alias("rmse"), (F.col("error") / F.col("rows")).alias("bias"),
+        F.when(~F.col("flat"), 1 - F.try_divide("rss", "tss")).alias("r2"), F.sqrt(F.col("`change*change`") / F.col("rows")).alias("persistence_rmse"),
+    )
+
+
+def sensor_lag_correlations(spark: SparkSession, source: str, max_lag: int = 144) -> DataFrame:
+    """How strongly each sensor channel follows itself and every other one, 1 to ``max_lag`` rows later.
+
+    The delay at which a correlation peaks tells how fast heat moves: from heater to room, or from outdoors to indoors. Only
+    pairs of rows that hold both values count; gaps are not filled.
+    """
+    found = lagged_correlations(curated_thermal(spark, source, extra=True), list(KEYS), "ts", list(CHANNELS), max_lag, chunk=_day_chunk())
+    lags = F.explode(F.sequence(F.lit(1), F.lit(max_lag))).alias("lag")
+    channel = lambda name: F.explode(F.array(*map(F.lit, CHANNELS))).alias(name)
+    grid = _periods(spark, source).select("*", channel("leader")).select("*", channel("follower")).select("*", lags)
+    return grid.join(found, [*KEYS, "leader", "follower", "lag"], "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
+
+
 def rc_model_simulation(spark: SparkSession, source: str) -> DataFrame:
     """Indoor temperature under each planned heating schedule, one step ahead and rolled out over the period.
 
