@@ -28,6 +28,8 @@ TRAINING_DOCUMENTS = 3000
 #: Words of up to this many bytes are scored side by side; longer ones one by one, this many bytes at a time.
 WORD_BYTES = 32
 PART_BYTES = 1 << 16
+#: Low bits of a hash that tell quickly whether it can be a piece.
+SIEVE = np.uint64((1 << 19) - 1)
 UNKNOWN = "und"
 BLANK = 32
 
@@ -96,6 +98,8 @@ def word_likelihood(spelled: np.ndarray, length: np.ndarray, pieces: Pieces) ->
     position are the first rows. A forward step adds, for each piece that may end there, the sum so far times its probability.
     """
     (n, width), (keys, weight, longest) = spelled.shape, pieces
+    possible = np.zeros(int(SIEVE) + 1, bool)
+    possible[keys & SIEVE] = True
     sums = np.zeros((width + 1, n, weight.shape[1]))
     sums[0] = 1.0
     value, reach = BYTE_VALUE[spelled], [int(np.searchsorted(-length, -i, side="right")) for i in range(width + 1)]
@@ -105,9 +109,10 @@ def word_likelihood(spelled: np.ndarray, length: np.ndarray, pieces: Pieces) ->
         for start in range(max(0, end - longest), end):
             gram[start, :m] = gram[start, :m] * np.uint64(BASE) + value[:m, end - 1]
             key = mix(gram[start, :m])
-            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-            known = np.flatnonzero(keys[at] == key)
-            sums[end, known] += sums[start, known] * weight[at[known]]
+            known = np.flatnonzero(possible[key & SIEVE])  # most runs of bytes are no piece
+            at = np.minimum(np.searchsorted(keys, key[known]), len(keys) - 1)
+            own = keys[at] == key[known]
+            sums[end, known[own]] += sums[start, known[own]] * weight[at[own]]
     return np.log(np.maximum(sums[length, np.arange(n)], 1e-300))
 
 
