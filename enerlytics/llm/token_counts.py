@@ -1,20 +1,22 @@
-"""Exact token counts from a finite-state transducer over words.
+"""Exact token counts from a tokenizer vocabulary compiled into a finite-state transducer.
 
-A sentencepiece vocabulary has no piece that runs across the start of a blank run or across a line break, so tokenization
-forgets everything at those boundaries. The transducer has one state between words; a transition reads a whole word (with
-the blanks before it) and is annotated with the number of tokens it emits. Transitions are compiled on first use with the
-tokenizer library itself. A chunk of text becomes a state map: the open word at its head, the tokens emitted between, and
-the open word at its tail. Maps compose associatively, so a text of any length is counted chunk by chunk with a prefix scan.
+Byte-pair merging has two properties that make it finite-state. A row of tokens is the result for its text exactly if every two
+neighbours stay apart when their joined text is merged on its own; and so the last token of each prefix is unique. A state
+holds, for every place where a token may still be open, the text read since, the token before it, and how many tokens the
+present prefix has beyond the prefix up to there. Reading a character leads to the next state and is annotated with the
+change in the number of tokens. States and transitions are derived from the vocabulary's merges when a text first needs them.
+
+Where no piece of the vocabulary holds two neighbouring characters, each state leads to the same next one. A chunk of a long
+text is thus a map with a constant middle: the characters up to its first such seam, the tokens emitted between, and the
+characters from its last seam on. Chunks are read by different tasks, and the maps of a text are composed in the chunks' order.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -22,88 +24,155 @@ from pyspark.sql import functions as F
 
 from enerlytics.llm.rows import read
 
-CHUNK_CHARS = 1 << 18
+#: Longer texts are cut into chunks of so many characters, which different tasks read.
+CHUNK_CHARS = 1 << 20
 TOKEN_LIMIT = 4096
-#: Compiled transitions that a worker keeps; it starts anew beyond that.
-CACHED_WORDS = 400_000
+#: States that a worker keeps (about 1 kB each); it compiles anew beyond that.
+KEPT_STATES = 200_000
+#: A character that is in no piece: one token of its own, with a seam on both sides.
+CUT = "\0"
+
 
-WORDS = re.compile(r" *[^ \n]+| +|\n").findall
+class State(dict):
+    """Transitions by character: the next state and the change in the number of tokens."""
 
+    __slots__ = ("starts", "machine")
 
-class StateMap(NamedTuple):
-    """What a chunk does to the transducer. Without a boundary inside, all of it is ``head`` and ``tail`` is None."""
+    def __init__(self, starts: tuple[tuple[str, str, int], ...], machine: Transducer):
+        self.starts, self.machine = starts, machine
 
-    head: str
-    emitted: int
-    tail: str | None
+    def __missing__(self, char: str) -> tuple[State, int]:
+        step = self[char] = self.machine.transition(self.starts, char)
+        return step
 
 
 class Transducer:
-    """Word transitions annotated with emitted-token counts."""
+    """The counting transducer of a sentencepiece BPE vocabulary with byte fallback and without normalisation rules."""
 
     def __init__(self, model: bytes):
-        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = (self.library.id_to_piece(i) for i in range(len(self.library)))
-        if any("▁" in p.lstrip("▁") or "\n" in p for p in pieces):
-            raise ValueError("the vocabulary has pieces that run across word boundaries")
-        self.count: dict[str, int] = {}
-
-    def compile(self, words: Iterable[str]) -> None:
-        """Add the missing transitions. A line break before the word keeps the library from adding its own blank."""
-        missing = [w for w in words if w not in self.count]
-        if len(self.count) + len(missing) > CACHED_WORDS:
-            self.count.clear()
-            missing = list(words)
-        self.count.update(zip(missing, (len(t) - 2 for t in self.library.encode(["\n" + w for w in missing], num_threads=1))))
-
-    def emitted(self, words: list[str]) -> int:
-        self.compile(set(words))
-        return sum(map(self.count.__getitem__, words))
-
-    def state_map(self, chunk: str) -> StateMap:
-        words = WORDS(chunk)
-        return StateMap(chunk, 0, None) if len(words) < 2 else StateMap(words[0], self.emitted(words[1:-1]), words[-1])
-
-    def compose(self, a: StateMap, b: StateMap) -> StateMap:
-        """The map of two neighbouring chunks; the words that meet at the seam are read again as one text."""
-        seam, head, tail = WORDS((a.head if a.tail is None else a.tail) + b.head), a.head, b.tail
-        if a.tail is None:
-            head = seam.pop(0) if seam else ""
-        if b.tail is None:
-            tail = seam.pop() if seam else None
-        return StateMap(head, a.emitted + self.emitted(seam) + b.emitted, tail)
-
-    def tokens(self, text: str, chunk: int = CHUNK_CHARS) -> int:
-        """Number of tokens of ``text``; neighbouring chunk maps are composed in pairs until one is left."""
-        if not text:
-            return 0
-        text = " " + text.replace("▁", " ")
-        if len(text) <= chunk:
-            return self.emitted(WORDS(text))
-        maps = [self.state_map(text[i : i + chunk]) for i in range(0, len(text), chunk)]
-        while len(maps) > 1:
-            maps = [self.compose(*maps[i : i + 2]) if i + 1 < len(maps) else maps[i] for i in range(0, len(maps), 2)]
-        return maps[0].emitted + self.emitted([w for w in (maps[0].head, maps[0].tail) if w])
+        library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        ids = range(len(library))
+        if sum(map(library.is_byte, ids)) != 256:
+            raise ValueError("the vocabulary has no byte fallback")
+        plain = [i for i in ids if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))]
+        self.score = {library.id_to_piece(i).replace("▁", " "): library.get_score(i) for i in plain}
+        if any(CUT in piece for piece in self.score):
+            raise ValueError("the vocabulary has a piece with a null character")
+        self.beginnings = {piece[:k] for piece in self.score for k in range(1, len(piece))}
+        self.neighbours = {piece[k - 1 : k + 1] for piece in self.score for k in range(1, len(piece))}
+        self.forget()
+
+    def forget(self) -> None:
+        self.known_apart: dict[tuple[str, str], bool] = {}
+        self.states: dict[tuple, State] = {}
+        self.start = State((("", "", 0),), self)
+
+    def merged(self, text: str) -> list[str]:
+        """Tokens of a short text: the neighbours with the best joined piece are merged first, the leftmost among equals."""
+        parts = list(text)
+        while pairs := [(-self.score[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.score]:
+            at = min(pairs)[1]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    def apart(self, before: str, token: str) -> bool:
+        """Whether ``token`` can follow ``before``; an empty ``before`` stands for any token that cannot merge with it."""
+        known = self.known_apart.get((before, token))
+        if known is None:
+            known = self.known_apart[before, token] = self.merged(before + token) == ([before, token] if before else [token])
+        return known
+
+    def transition(self, starts: tuple[tuple[str, str, int], ...], char: str) -> tuple[State, int]:
+        """``starts`` lists the open places, the earliest first: text since, token before, tokens of the present prefix less those up to there, negated."""
+        token, gain, still_open = None, 0, []
+        for since, before, behind in starts:
+            text = since + char
+            if not since and before and before[-1] + char not in self.neighbours:
+                before = ""
+            if token is None and (text in self.score or not since) and self.apart(before, text):
+                token, gain = text, behind + (1 if text in self.score else len(char.encode()))
+            if text in self.beginnings:
+                still_open.append((text, before, behind))
+        key = (*((text, before, behind - gain) for text, before, behind in still_open), ("", token, 0))
+        if key not in self.states:
+            self.states[key] = State(key, self)
+        return self.states[key], gain
+
+    def tokens(self, text: str) -> int:
+        """Number of tokens of ``text``, read from the start state."""
+        if len(self.states) > KEPT_STATES:
+            self.forget()
+        state, total = self.start, 0
+        for char in text.replace("▁", " "):
+            state, gain = state[char]
+            total += gain
+        return total
+
+    def state_map(self, chunk: str) -> tuple[int, str]:
+        """Tokens emitted between the first and the last seam, less one for the cut, and the open text: head, cut, tail.
+
+        A chunk without a seam is open as a whole. Maps compose by adding the first and joining the second parts.
+        """
+        chunk = chunk.replace("▁", " ")
+        seam = lambda i: chunk[i - 1 : i + 1] not in self.neighbours
+        first = next(filter(seam, range(1, len(chunk))), None)
+        if first is None:
+            return 0, chunk
+        last = next(filter(seam, range(len(chunk) - 1, 0, -1)))
+        return self.tokens(chunk[first:last]) - 1, chunk[:first] + CUT + chunk[last:]
+
+
+@lru_cache(maxsize=1)
+def transducer(model: bytes) -> Transducer:
+    """The compiled vocabulary, kept by a Python worker from task to task."""
+    return Transducer(model)
 
 
 def count_tokens(docs: DataFrame, model_path: str, chunk: int = CHUNK_CHARS) -> DataFrame:
     """doc_id, n_bytes and n_tokens of each row of ``docs`` (doc_id, text), as the library counts whole texts.
 
     No begin or end tokens are added and special strings inside a text are ordinary text. Null and empty texts have no
-    tokens; repeated rows are counted each. ``model_path`` is read on the driver and sent along, so executors need no file.
+    tokens; repeated rows are counted each; an empty table gives an empty one, and further columns are ignored. Texts of more
+    than ``chunk`` characters are cut, and their chunks dealt to all tasks. ``model_path`` is read on the driver and sent along,
+    so executors need no file.
     """
     with open(model_path, "rb") as file:
         model = file.read()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = Transducer(model)
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        machine = transducer(model)
+        for batch in batches:
+            counts = pa.array([machine.tokens(t.as_py()) for t in batch.column("text")], pa.int64())
+            yield pa.record_batch([*batch.columns[:-1], counts], names=[*batch.schema.names[:-1], "n_tokens"])
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        machine = transducer(model)
         for batch in batches:
-            counts = np.fromiter((transducer.tokens(t.as_py() or "", chunk) for t in batch.column(1)), np.int64, batch.num_rows)
-            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(counts)], names=["doc_id", "n_bytes", "n_tokens"])
+            emitted, unread = zip(*(machine.state_map(t.as_py()) for t in batch.column("text"))) if batch.num_rows else ((), ())
+            columns = [*batch.columns[:-1], pa.array(emitted, pa.int64()), pa.array(unread, pa.string())]
+            yield pa.record_batch(columns, names=[*batch.schema.names[:-1], "emitted", "open"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sized = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    return sized.mapInArrow(run, f"doc_id {kind}, n_bytes long, n_tokens long")
+    long = F.coalesce(F.length("text"), F.lit(0)) > chunk
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    # The library puts a blank before every text that is not empty.
+    blank = F.when(F.length("text") > 0, F.concat(F.lit(" "), "text")).otherwise("").alias("text")
+    short = docs.where(~long).select("doc_id", n_bytes, blank).mapInArrow(counted, f"doc_id {kind}, n_bytes long, n_tokens long")
+
+    text = ["doc_id", "n_bytes", "mark"]
+    chunks = docs.where(long).select("doc_id", n_bytes, F.xxhash64("text").alias("mark"), blank)
+    chunks = chunks.select(*text, "text", F.explode(F.sequence(F.lit(1), F.length("text"), F.lit(chunk))).alias("at"))
+    chunks = chunks.select(*text, "at", F.substring("text", F.col("at"), F.lit(chunk)).alias("text")).repartition(*text, "at")
+    maps = chunks.mapInArrow(mapped, f"doc_id {kind}, n_bytes long, mark long, at int, emitted long, open string")
+    maps = maps.groupBy(*text, "at", "emitted", "open").count()
+    whole = maps.groupBy(*text).agg(
+        F.max("count").alias("copies"), F.sum("emitted").alias("emitted"),
+        F.array_join(F.array_sort(F.collect_list(F.struct("at", "open")))["open"], "").alias("text"),
+    ).select("doc_id", "n_bytes", "copies", "emitted", "text")
+    whole = whole.mapInArrow(counted, f"doc_id {kind}, n_bytes long, copies long, emitted long, n_tokens long")
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), "copies"))
+    whole = whole.select("doc_id", "n_bytes", (F.col("n_tokens") + F.col("emitted")).alias("n_tokens"), copies.alias("copy"))
+    return short.unionByName(whole.drop("copy"))
 
 
 def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -58,6 +58,26 @@ def test_token_counts_equal_the_library(spark, docs):
             assert got[i, len((text or "").encode())] == len(library.encode(text or "")), (chunk, text)
 
 
+def test_token_counts_of_empty_tables_and_repeated_long_rows(spark, docs):
+    assert token_counts.count_tokens(docs.limit(0), MODEL).count() == 0
+    assert token_counts.count_tokens(docs, MODEL, 50).count() == docs.count()
+
+
+def test_compiled_vocabulary_counts_like_the_library():
+    """Random strings, some without a seam for long, whole and as composed chunk maps."""
+    with open(MODEL, "rb") as file:
+        machine = token_counts.Transducer(file.read())
+    library, r = sentencepiece.SentencePieceProcessor(model_file=MODEL), random.Random(5)
+    alphabets = ["ab", " a", "aeinrst ", "=-_/ ", "ABCdef012 \n\t", "äöß éè", "日本語 のは", "😀▁\0x ", "".join(map(chr, range(32, 600)))]
+    for _ in range(4000):
+        text = "".join(r.choices(r.choice(alphabets), k=r.randint(1, 90)))
+        size = r.randint(1, 40)
+        maps = [machine.state_map((" " + text)[i : i + size]) for i in range(0, len(text) + 1, size)]
+        wanted = len(library.encode(text))
+        assert machine.tokens(" " + text) == wanted, text
+        assert sum(m[0] for m in maps) + machine.tokens("".join(m[1] for m in maps)) == wanted, (text, size)
+
+
 def test_contaminated_words_by_brute_force(spark, docs):
     texts = made_up_texts()
     items = [(1, texts[9]), (2, "one two"), (2, "one two"), (3, None), (None, "x" * 900), (10, " ".join(texts[6].split()[20:30]))]
