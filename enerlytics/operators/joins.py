@@ -19,6 +19,17 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
+def input_bytes(df: DataFrame) -> int | None:
+    """Total size of the tables that ``df`` reads, or None when unknown. Unlike the estimate for ``df``, joins do not multiply it."""
+    try:
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sizes = [int(leaves.apply(i).stats().sizeInBytes().toString()) for i in range(leaves.size())]
+    except Exception:
+        return None
+    # Spark gives the largest long for what it cannot size.
+    return None if any(size >= 2**62 for size in sizes) else sum(sizes)
+
+
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Hint ``df`` for broadcast only when its estimated size is within ``limit``.
 

@@ -1,9 +1,9 @@
 """Descriptive statistics: exact quantiles, histograms, box plots and profiles.
 
-Exact quantiles avoid gathering a group's values in one task. Values are
-counted per distinct value, an approximate sketch cuts each group into
-buckets of similar row counts, and only the few buckets that hold a wanted
-order statistic are ranked exactly. The answer is exact whatever the sketch
+Exact quantiles avoid gathering a group's values in one task. An approximate
+sketch gives a narrow range of values around each wanted quantile, rows are
+counted per range, and only the values of the ranges that hold a wanted order
+statistic are shuffled and ranked. The answer is exact whatever the sketch
 error; the sketch only decides how much work the last step does.
 """
 
@@ -19,6 +19,9 @@ from .joins import sized_broadcast
 
 _KEY = "_grp"
 
+#: Copies of a looked-up row when it cannot be broadcast, so that a hot key's rows spread over as many tasks.
+SALTS = 64
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating null keys as equal (null is a group)."""
@@ -33,6 +36,20 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def lookup_join(rows: DataFrame, small: DataFrame, keys: Sequence[str], spread: Sequence[str]) -> DataFrame:
+    """Give each row the row of ``small`` with its ``keys``; ``small`` has one row per key.
+
+    Beyond the broadcast limit ``small`` is copied and the rows of a key are spread by a hash of ``spread``,
+    so that few keys still fill many tasks.
+    """
+    hinted = sized_broadcast(small)
+    if hinted is not small:
+        return null_safe_join(rows, hinted, keys)
+    copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(SALTS)).cast("int"))
+    return null_safe_join(salted, copies, [*keys, "_salt"]).drop("_salt")
+
+
 def _with_group(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     keys = list(keys)
     if keys:
@@ -41,24 +58,24 @@ def _with_group(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str
 
 
 def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float], names: Sequence[str], buckets: int = 64
+    df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float], names: Sequence[str], buckets: int = 10_000
 ) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per key (position ``q*(n-1)``).
 
     Returns the keys, ``n`` (non-null values) and one column per quantile,
-    named by ``names``. Null keys form their own group.
+    named by ``names``. Null keys form their own group. The sketch tells ``buckets``
+    equal parts of a key apart, and about four of them are ranked for each quantile.
     """
     df, gkeys = _with_group(df, keys)
     vals = df.select(*gkeys, F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    counts = vals.groupBy(*gkeys, "v").agg(F.count(F.lit(1)).alias("c"))
-    splits = [i / buckets for i in range(1, buckets)]
+    splits = sorted({min(max(q + side * 2 / buckets, 0.0), 1.0) for q in qs for side in (-1, 1)})
     stats = vals.groupBy(*gkeys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("v", splits, 1000).alias("bnds")
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("v", splits, buckets).alias("bnds")
     )
-    bucketed = null_safe_join(counts, sized_broadcast(stats.select(*gkeys, "bnds")), gkeys).select(
-        *gkeys, "v", "c", F.size(F.filter("bnds", lambda b: b < F.col("v"))).alias("b")
+    bucketed = lookup_join(vals, stats.select(*gkeys, "bnds"), gkeys, ["v"]).select(
+        *gkeys, "v", F.size(F.filter("bnds", lambda b: b < F.col("v"))).alias("b")
     )
-    per_bucket = bucketed.groupBy(*gkeys, "b").agg(F.sum("c").alias("bn"))
+    per_bucket = bucketed.groupBy(*gkeys, "b").agg(F.count(F.lit(1)).alias("bn"))
     running = Window.partitionBy(*gkeys).orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_bucket = per_bucket.withColumn("end", F.sum("bn").over(running) - 1).withColumn(
         "start", F.col("end") - F.col("bn") + 1
@@ -75,7 +92,7 @@ def exact_quantiles(
     )
     located = null_safe_join(targets, per_bucket, gkeys).filter(F.col("pos").between(F.col("start"), F.col("end")))
     needed = located.select(*gkeys, "b").distinct()
-    ranked = null_safe_join(bucketed, sized_broadcast(needed), gkeys + ["b"], "inner")
+    ranked = lookup_join(bucketed, needed, gkeys + ["b"], ["v"]).groupBy(*gkeys, "b", "v").agg(F.count(F.lit(1)).alias("c"))
     in_bucket = Window.partitionBy(*gkeys, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = ranked.withColumn("hi_rank", F.sum("c").over(in_bucket) - 1).withColumn(
         "lo_rank", F.col("hi_rank") - F.col("c") + 1

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from enerlytics.operators import ranking, stats
 from enerlytics.operators.cell_ols import assemble
 from enerlytics.operators.ranking import ordered_cumsum, row_number_by
 from enerlytics.plans import households, thermal
@@ -31,6 +32,34 @@ def test_running_sums_match_cumsum(spark):
     assert (out.c.to_numpy() == pdf.sort_values(["k", "t"]).groupby("k").x.cumsum().to_numpy()).all()
 
 
+def test_large_inputs_are_cut_again_and_spread_without_changing_ranks(spark, monkeypatch):
+    """Limits of one byte make small rows take the way of large ones: several cuts, and lookups without broadcast."""
+    rng = np.random.default_rng(7)
+    pdf = pd.DataFrame({"g": [None, "a", "a", "b"] * 500, "v": np.round(rng.lognormal(0, 3, 2000), 1), "id": np.arange(2000)})
+    df = spark.createDataFrame(pdf, "g string, v double, id long")
+    monkeypatch.setattr(ranking, "bucket_levels", lambda rows, buckets: 3)
+    monkeypatch.setattr(stats, "sized_broadcast", lambda small: small)
+    got = ordered_cumsum(df, ["g"], F.col("v"), ["id"], {"rn": F.lit(1)}, buckets=5).toPandas().set_index("id").rn
+    want = pdf.sort_values(["v", "id"]).groupby("g", dropna=False).cumcount() + 1
+    assert (got.sort_index() == want.sort_index()).all()
+    quantiles = {r.g: (r.n, r.lo, r.mid, r.hi) for r in stats.exact_quantiles(df, ["g"], "v", [0, 0.37, 1], ["lo", "mid", "hi"]).collect()}
+    for g, own in pdf.groupby("g", dropna=False).v:
+        np.testing.assert_allclose(quantiles[None if pd.isna(g) else g], [len(own), own.min(), own.quantile(0.37), own.max()])
+
+
+def test_number_of_cuts_follows_the_input(spark, monkeypatch):
+    df = spark.range(10_000)
+    assert ranking.bucket_levels(df, 64) == 1
+    monkeypatch.setattr(ranking, "BUCKET_BYTES", 10)
+    assert ranking.bucket_levels(df, 64) == 3
+
+
+def test_quantiles_of_many_distinct_values_are_exact(spark):
+    df = spark.range(2_000_000).select((F.col("id") * 7919 % 2_000_003).cast("double").alias("v"))
+    row = stats.exact_quantiles(df, [], "v", [0.25, 0.5], ["q1", "mid"]).first()
+    assert (row.q1, row.mid) == tuple(np.quantile(np.arange(2_000_000) * 7919 % 2_000_003, [0.25, 0.5]))
+
+
 def test_stratified_split_is_exact_and_stable(spark):
     split = households.fuel_poverty_stratified_split(spark, MEDIUM).toPandas()
     for _, grp in split.groupby("in_fuel_poverty"):
