@@ -273,3 +273,30 @@ def retrofit_vs_certificate(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def retrofit_action_plan(
+    spark: SparkSession, source: str, upgradable: tuple[str, ...] = ("Poor", "Average"), new: str = "Very Good",
+) -> DataFrame:
+    """Modelled saving of every single upgrade that is open to a dwelling, the lowest consumption afterwards first.
+
+    An upgrade raises one of the four efficiency ratings from an ``upgradable`` level to ``new``; upgrades are not combined.
+    Each dwelling is predicted once as it is, then repeated per open upgrade and predicted again, without a join.
+    """
+    rows, _, _, model = _selection(spark, source, None)
+    before = model.transform(rows).select(*rows.columns, F.col("prediction").alias("predicted_before"))
+    open_actions = F.array_compact(F.array(*[
+        F.when(F.col(c).isin(*upgradable), F.struct(F.lit(c).alias("action"), F.col(c).alias("from_level"))) for c in ORDINAL
+    ]))
+    changed = before.select("*", F.inline(open_actions))
+    chosen = {c: F.col("action") == c for c in ORDINAL}
+    changed = changed.withColumns(
+        {c: F.when(chosen[c], F.lit(new)).otherwise(F.col(c)) for c in ORDINAL}
+        | {f"{c}_ord": F.when(chosen[c], ordinal(F.lit(new))).otherwise(F.col(f"{c}_ord")) for c in ORDINAL}
+    )
+    after = model.transform(changed).withColumnRenamed("prediction", "predicted_after")
+    best_first = Window.partitionBy("lmk_key").orderBy("predicted_after", "action")
+    return after.select(
+        "lmk_key", "action", "from_level", "predicted_before", "predicted_after",
+        (F.col(TARGET) - F.col("predicted_after")).alias("saving"),
+        (F.col("predicted_before") - F.col("predicted_after")).alias("model_saving"),
+        F.row_number().over(best_first).cast("int").alias("rank"),
+    )
