@@ -38,7 +38,7 @@ def daily_shapes(readings: DataFrame) -> DataFrame:
 
 def cluster_shapes(days: DataFrame, k: int, seed: int = 1) -> DataFrame:
     """``days`` with ``found``, the nearest of up to ``k`` centres; the tightest of several clusterings without empty clusters."""
-    points = days.withColumn("features", array_to_vector("shape"))
+    points = days.withColumn("features", array_to_vector("shape")).cache()
     best = None
     for start in range(MOST_STARTS):
         model = KMeans(k=k, seed=seed + start, initSteps=5, maxIter=100, tol=1e-7, predictionCol="found").fit(points)
@@ -54,13 +54,15 @@ def cluster_shapes(days: DataFrame, k: int, seed: int = 1) -> DataFrame:
 def daily_load_clusters(spark: SparkSession, source: str, k: int = 4, target: str | None = None) -> DataFrame:
     """The typical load shape that each meter follows on each day, and how far the day is from it.
 
-    Cluster 1 has the most days. Each cluster's mean shape and number of days are written to ``target``.
+    Cluster 1 has the most days. ``target`` receives two tables: ``days``, the shape of every day, which the clustering reads
+    many times, and ``clusters``, each cluster's mean shape and number of days.
     """
     target = target or output_dir(spark, "load_shapes", source)
-    days = daily_shapes(curated_readings(spark, source, chunked=True)).cache()
+    write_table(daily_shapes(curated_readings(spark, source, chunked=True)), f"{target}/days")
+    days = spark.read.parquet(f"{target}/days")
     if days.isEmpty():
         return days.select("meter_id", "day", F.lit(1).alias("cluster"), F.lit(0.0).alias("distance"))
-    found = cluster_shapes(days, k).cache()
+    found = cluster_shapes(days, k)
     means = found.groupBy("found").agg(
         F.count(F.lit(1)).alias("n_days"), F.array(*[F.avg(F.col("shape")[h]) for h in range(HOURS)]).alias("mean_shape")
     ).collect()
@@ -69,7 +71,7 @@ def daily_load_clusters(spark: SparkSession, source: str, k: int = 4, target: st
         [(r.found, i + 1, r.n_days, r.mean_shape) for i, r in enumerate(means)],
         "found int, cluster int, n_days long, mean_shape array<double>",
     )
-    write_table(shapes.drop("found"), target)
+    write_table(shapes.drop("found"), f"{target}/clusters")
     apart = F.zip_with("shape", "mean_shape", lambda a, b: (a - b) * (a - b))
     return found.join(F.broadcast(shapes), "found").select(
         "meter_id", "day", "cluster", F.sqrt(F.aggregate(apart, F.lit(0.0), lambda a, x: a + x)).alias("distance")

@@ -58,7 +58,7 @@ def test_days_lie_nearest_to_their_own_shape(spark, tmp_path, root):
     own = apart[np.arange(len(both)), both.cluster - 1]
     assert np.allclose(own, both.distance) and (own <= apart.min(axis=1) + 1e-9).mean() >= 0.99
     assert (own**2).sum() <= ((shape - shape.mean(axis=0)) ** 2).sum() / 2
-    written = spark.read.parquet(str(tmp_path / "shapes")).orderBy("cluster").collect()
+    written = spark.read.parquet(str(tmp_path / "shapes" / "clusters")).orderBy("cluster").collect()
     assert [r.n_days for r in written] == [(both.cluster == c).sum() for c in (1, 2, 3, 4)] == sorted((r.n_days for r in written), reverse=True)
     assert np.allclose([r.mean_shape for r in written], centres)
 
