@@ -58,4 +58,5 @@ def test_late_report_combines_copies_then_clusters_once(spark, static_plan):
 def test_copies_collapse_before_the_first_shuffle(spark, static_plan):
     plan = static_plan(meters.curated_readings(spark, SMALL))
     below_shuffles = plan[plan.rfind("Exchange hashpartitioning"):]
-    assert "HashAggregate(keys=[meter_id" in below_shuffles, plan
+    assert "SortAggregate(key=[meter_id" in below_shuffles, plan
+    assert len(re.findall(r"- Exchange", plan)) == 1, plan
