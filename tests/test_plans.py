@@ -12,6 +12,7 @@ import re
 import pytest
 
 from enerlytics.plans import meters
+from enerlytics.streaming import incremental
 
 from .conftest import SMALL
 
@@ -60,3 +61,17 @@ def test_copies_collapse_before_the_first_shuffle(spark, static_plan):
     below_shuffles = plan[plan.rfind("Exchange hashpartitioning"):]
     assert "SortAggregate(key=[meter_id" in below_shuffles, plan
     assert len(re.findall(r"- Exchange", plan)) == 1, plan
+
+
+def test_each_arrival_day_is_one_staged_file(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        loader = incremental.IncrementalLoader(spark, str(tmp_path))
+        raw = spark.range(4000).selectExpr(
+            "concat('m', id % 50) meter_id", "'b' building_id", "'gas' meter", "timestamp_ntz '2016-01-01' + make_dt_interval(0, int(id / 50)) ts",
+            "double(id) kwh", "timestamp_ntz '2016-01-02' + make_dt_interval(int(id % 6)) received_at",
+        )
+        days = loader.run(raw)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(days) == 6 and len(list(tmp_path.glob("staging/*/*.parquet"))) == len(days)
