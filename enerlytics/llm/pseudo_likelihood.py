@@ -8,7 +8,7 @@ vocabulary is every word of the corpus. A document's score is the sum of the log
 The shares reach the documents through shuffles, never as a whole vocabulary: documents are dealt into parts, each part asks
 once for each of its words, and gets the shares of just those words back.
 
-Training reads every document once. In each round the tasks start from one common model, train on their documents of that
+Training masks every word of every document once. In each round the tasks start from one common model, train on their documents of that
 round and return their model; Spark averages the models by the number of words behind them.
 """
 
@@ -31,8 +31,6 @@ BUCKET_BITS = 6
 PLACES = (-2, -1, 1, 2)
 DIMENSIONS = 16
 CLASSES = FREQUENT + (1 << BUCKET_BITS)
-#: Training masks one word in MASKED, as masked language models do; scoring masks every word.
-MASKED = 4
 ROUNDS = 2
 BATCH = 1024
 RATE = 0.5
@@ -110,8 +108,15 @@ def log_likelihood(model: list[np.ndarray], kind: np.ndarray, around: np.ndarray
     return out
 
 
+def masked_words(n: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Places of ``n`` words in batches, each word in one of them, in random order."""
+    order = random.permutation(n)
+    for i in range(0, n, BATCH):
+        yield order[i : i + BATCH]
+
+
 def fit(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
-    """Train the network on every document of ``docs`` (text), a share of them in each round."""
+    """Train the network on every word of ``docs`` (text), a share of the documents in each round."""
     random = np.random.default_rng(3)
     model = np.concatenate([random.normal(0, 0.1, SIZES[0] + SIZES[1]), np.zeros(SIZES[2])]).astype(np.float32)
     for turn in range(ROUNDS):
@@ -123,11 +128,9 @@ def fit(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
             for batch in batches:
                 for block in text_blocks(batch.column(0)):
                     _, kind, around = word_classes(block, frequent)
-                    chosen = mask.permutation(len(kind))[: -(-len(kind) // MASKED)]
-                    for i in range(0, len(chosen), BATCH):
-                        some = chosen[i : i + BATCH]
+                    for some in masked_words(len(kind), mask):
                         train_step(own, kind[some], around[:, some], rate * len(some) / BATCH)
-                    seen += len(chosen)
+                    seen += len(kind)
             if seen:
                 value = np.concatenate([p.ravel() for p in own]).astype(np.float64)
                 yield pa.record_batch({"place": np.arange(len(value)), "value": value * seen, "seen": np.full(len(value), seen)})

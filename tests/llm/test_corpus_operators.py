@@ -304,3 +304,8 @@ def test_one_copy_of_each_text_reaches_packing(spark, tmp_path):
             assert {r.text: r.score for r in kept if r.text} == {first: 0, second: 6, third: 8}
     packed = "".join(r.text for r in docs.collect())
     assert [packed.count(t) for t in (first, second, third)] == [1, 1, 1]
+
+
+def test_training_masks_every_word_once():
+    places = np.concatenate(list(pseudo_likelihood.masked_words(5000, np.random.default_rng(1))))
+    assert sorted(places) == list(range(5000))
