@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from enerlytics.functions.codes import CODEBOOKS, coerce_code, decode
 from enerlytics.functions.text import WALL_RULES, classify_text
 from enerlytics.functions.thermal import rc_parameters
+from enerlytics.operators.curate import latest_numbered, latest_readings
 from enerlytics.operators.metrics import auc, classification_scores, confusion, error_metrics, pseudo_r2
 from enerlytics.operators.series import interpolate, month_chunk, next_value
 from enerlytics.operators.stats import describe_numeric, exact_quantiles, histogram
@@ -170,3 +171,19 @@ def test_histogram_constant_range(spark, n):
     rows = histogram(df, [], "x", 2).orderBy("bin").collect()
     assert (rows[0].lower, rows[-1].upper) == (2.5, 3.5)
     assert sum(r.n for r in rows) == n
+
+
+def test_numbered_curation_picks_the_same_versions(spark):
+    # Made-up readings: equal copies, corrections, a null and a NaN, and ties that only the building or meter type decides.
+    raw = spark.createDataFrame(
+        [("m1", "b1", "gas", 0, 1.0, 1)] * 500
+        + [("m1", "b1", "gas", 0, None, 1), ("m1", "b1", "gas", 0, 0.5, 2), ("m1", "b2", "gas", 0, 0.5, 2), ("m1", "b2", None, 0, 0.5, 2)]
+        + [("m2", "b1", "gas", 1, None, 3), ("m2", "b1", "gas", 1, -1.0, 3), ("m2", "b1", "gas", 2, float("nan"), 3), ("m2", "b1", "gas", 2, 9.0, 3)]
+        + [(None, "b1", "gas", 1, 1.0, 3), ("m3", None, "gas", 1, 1.0, 3), ("m3", "b1", None, None, 1.0, 3), ("m3", "b1", None, 1, None, 3)],
+        "meter_id string, building_id string, meter string, t int, kwh double, r int",
+    ).selectExpr("meter_id", "building_id", "meter", "timestamp_ntz '2016-01-31 23:00:00' + make_dt_interval(0, t) ts", "kwh",
+                 "timestamp_ntz '2016-02-01' + make_dt_interval(r) received_at")
+    want = latest_readings(raw)
+    got = latest_numbered(raw, month_chunk("ts"))
+    assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+    assert got.where("meter_id = 'm1'").select("building_id", "meter", "kwh", "n_versions").collect() == [("b2", "gas", 0.5, 504)]

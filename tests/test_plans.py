@@ -44,7 +44,10 @@ def test_chunked_jobs_scan_and_cluster_readings_once(spark, static_plan, job):
     plan = static_plan(job(spark, SMALL))
     assert _reading_scans(plan) == 1, plan
     assert "ReusedExchange" in plan
-    assert len(re.findall(r"- Exchange hashpartitioning\(meter_id#\d+, _chunk#\d+, \d+\)", plan)) == 1, plan
+    # Two tables are dealt by meter and month: the readings, and the one row per month that carries values across its edges.
+    dealt = re.findall(r"- Exchange hashpartitioning\(meter_idx#\d+L, _chunk#\d+, \d+\).*\n.*Project \[(.*)\]", plan)
+    assert len(dealt) == len(re.findall(r"- Exchange hashpartitioning\(meter_idx#\d+L, _chunk", plan)) == 2, plan
+    assert len([columns for columns in dealt if re.search(r"\bts#", columns)]) == 1, plan
 
 
 def test_late_report_combines_copies_then_clusters_once(spark, static_plan):
@@ -59,10 +62,15 @@ def test_late_report_combines_copies_then_clusters_once(spark, static_plan):
 def test_copies_collapse_before_the_first_shuffle(spark, static_plan):
     plan = static_plan(meters.curated_readings(spark, SMALL))
     below_shuffles = plan[plan.rfind("Exchange hashpartitioning"):]
-    assert "SortAggregate(key=[meter_id" in below_shuffles, plan
+    assert "MapInArrow run" in below_shuffles, plan
     assert len(re.findall(r"- Exchange", plan)) == 1, plan
 
 
+def test_readings_are_not_sorted_before_the_shuffle(spark, static_plan):
+    plan = static_plan(meters.curated_readings(spark, SMALL))
+    assert "Sort" not in plan[plan.rfind("Exchange hashpartitioning"):], plan
+
+
 def test_each_arrival_day_is_one_staged_file(spark, tmp_path):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
