@@ -11,7 +11,7 @@ import re
 
 import pytest
 
-from enerlytics.plans import meters
+from enerlytics.plans import forecast, meters
 from enerlytics.streaming import incremental
 
 from .conftest import SMALL
@@ -83,3 +83,9 @@ def test_each_arrival_day_is_one_staged_file(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(days) == 6 and len(list(tmp_path.glob("staging/*/*.parquet"))) == len(days)
+
+
+def test_forecasts_read_repaired_readings_from_storage(spark, static_plan):
+    """Neither a cache of the readings nor their repair is part of the many passes over them."""
+    plan = static_plan(forecast.recent_load_forecast(spark, SMALL))
+    assert "meter_readings.parquet" not in plan and "/repaired-" in plan
