@@ -22,11 +22,13 @@ def daily_shapes(readings: DataFrame) -> DataFrame:
     """meter_id, day and ``shape``: the share of each clock hour in the day's energy.
 
     Only days with exactly one reading in each clock hour and a sum above 0 have a shape; null readings and register
-    roll-overs count as missing. ``readings`` has one row per meter and time, and ``meter_idx`` and ``_chunk`` as made by the curation.
+    roll-overs count as missing. ``readings`` has one row per meter and time, and ``_chunk`` as made by the curation.
+    Its ``meter_idx``, where present, spares a shuffle.
     """
+    dealt = [name for name in ("meter_idx", "_chunk") if name in readings.columns]
     known = readings.filter(F.col("kwh").isNotNull() & (F.col("kwh") != ROLL_OVER))
     hour = F.hour("ts")
-    days = known.groupBy("meter_id", "meter_idx", "_chunk", F.col("ts").cast("date").alias("day")).agg(
+    days = known.groupBy("meter_id", *dealt, F.col("ts").cast("date").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.bit_or(F.call_function("shiftleft", F.lit(1), hour)).alias("hours"),
         F.array(*[F.sum(F.when(hour == h, F.col("kwh"))) for h in range(HOURS)]).alias("kwh"),
     ).filter((F.col("n") == HOURS) & (F.col("hours") == (1 << HOURS) - 1))
