@@ -1,10 +1,11 @@
 """Approximate nearest neighbours with NN-descent and greedy graph search.
 
-Equal vectors are one node. The neighbour graph starts from exact neighbours within small blocks of vectors that lie close on
-random projections. Each round then brings together the neighbours of every node, in both directions, and compares them
-with each other: neighbours of neighbours are likely neighbours. Rounds go on until few edges change. Queries walk the finished
-graph greedily: the nearest nodes found so far are opened, and their neighbours compared, until nothing nearer turns up. A
-sample of the queries is also compared with all vectors; while the walks miss too many of its neighbours, they are widened.
+Equal vectors are one node. Nodes are dealt at random into shards of bounded size, and each shard gets a neighbour graph of its
+own. It starts from exact neighbours within small blocks of vectors that lie close on random projections. Each round then brings
+together the neighbours of every node, in both directions, and compares them with each other: neighbours of neighbours are likely
+neighbours. Rounds go on until few edges change. Queries walk the graph of every shard greedily: the nearest nodes found so far
+are opened, and their neighbours compared, until nothing nearer turns up. A sample of the queries is also compared with all
+vectors; while the walks miss too many of its neighbours, they are widened.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from enerlytics.llm.rows import read, written
 
@@ -26,14 +28,15 @@ SETTLED = 0.01
 #: Random projections that the graph starts from, and vectors per block.
 PROJECTIONS = 4
 BLOCK = 256
-#: Nodes that a query holds on to at first, and nodes opened in each step. Vectors without any cluster structure need many.
-HELD = 1000
-OPENED = 250
+#: Nodes of a full shard. Fewer nodes make smaller shards, so that several tasks share them.
+SHARD = 20_000
+SMALL_SHARD, FEW_SHARDS = 2_000, 24
+#: Nodes that a query holds on to in each shard at first, and nodes opened in each step.
+HELD = 200
+OPENED = 50
 #: Share of the true neighbours that must be found, and queries that it is measured on.
 RECALL = 0.9
 SAMPLE = 100
-#: Queries whose vectors may be broadcast; beyond that they are shuffled.
-BROADCAST_QUERIES = 20_000
 
 
 def usable(vector: Column) -> Column:
@@ -49,87 +52,100 @@ def best(pairs: DataFrame, keep: int) -> DataFrame:
     return pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= keep).drop("place")
 
 
-def nearest_within(ids: np.ndarray, vectors: np.ndarray, keep: int) -> pa.RecordBatch:
-    """Nearest ``keep`` partners of each vector of a small block."""
-    square = (vectors * vectors).sum(axis=1)
-    distance = np.maximum(square[:, None] + square - 2 * vectors @ vectors.T, 0)
-    np.fill_diagonal(distance, np.inf)
-    keep = min(keep, len(ids) - 1)
-    near = np.argpartition(distance, keep - 1, axis=1)[:, :keep] if keep > 0 else np.zeros((len(ids), 0), np.int64)
-    return pa.record_batch({"a": np.repeat(ids, keep), "b": ids[near].ravel(), "distance": np.take_along_axis(distance, near, 1).ravel().astype(np.float64)})
-
-
-def matrix(column: pa.Array) -> np.ndarray:
+def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def first_graph(nodes: DataFrame, width: int) -> DataFrame:
-    """Exact neighbours within blocks of vectors that are close on a random projection, for several projections."""
-    random, found = np.random.default_rng(13), None
-    for _ in range(PROJECTIONS):
-        direction = F.array(*[F.lit(float(x)) for x in random.normal(size=width)])
-        along = F.aggregate(F.zip_with("vector", direction, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                vectors, ids = matrix(batch.column(1)), batch.column(0).to_numpy()
-                for part in np.array_split(np.arange(len(ids)), max(1, len(ids) // BLOCK)):
-                    yield nearest_within(ids[part], vectors[part], NEIGHBOURS)
-
-        sorted_ = nodes.withColumn("along", along).repartitionByRange("along").sortWithinPartitions("along")
-        pairs = sorted_.select("node", "vector").mapInArrow(run, "a long, b long, distance double")
-        found = pairs if found is None else found.unionByName(pairs)
-    return best(found, NEIGHBOURS)
-
-
-def descend(graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One round: all neighbours of a node, in both directions, are compared with each other."""
-    both = graph.unionByName(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"))
-    meeting = best(both, MEETING).join(nodes.select(F.col("node").alias("b"), "vector"), "b")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_place, held_id, held_vector = np.zeros(0, np.int64), np.zeros(0, np.int64), None
-        for batch in batches:
-            place, ids, vectors = batch.column(0).to_numpy(), batch.column(1).to_numpy(), matrix(batch.column(2))
-            if held_vector is not None:
-                place, ids, vectors = np.concatenate([held_place, place]), np.concatenate([held_id, ids]), np.concatenate([held_vector, vectors])
-            start = np.flatnonzero(np.append(True, place[1:] != place[:-1])) if len(place) else np.zeros(0, np.int64)
-            if len(start) > 1:
-                yield from compare(start, ids[: start[-1]], vectors[: start[-1]])
-            if len(start):
-                held_place, held_id, held_vector = place[start[-1] :], ids[start[-1] :], vectors[start[-1] :]
-        if len(held_id):
-            yield from compare(np.array([0, len(held_id)]), held_id, held_vector)
-
-    def compare(start: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """``start`` holds where each meeting begins, and the end."""
-        size = np.diff(start)
-        for some in np.array_split(np.arange(len(size)), -(-len(size) // 500)):
-            column = np.arange(size[some].max())
-            inside = column < size[some][:, None]
-            at = np.where(inside, start[some][:, None] + column, 0)
-            group = vectors[at]
-            square = (group * group).sum(axis=2)
-            distance = np.maximum(square[:, :, None] + square[:, None, :] - 2 * group @ group.transpose(0, 2, 1), 0)
-            distance[~(inside[:, :, None] & inside[:, None, :])] = np.inf
-            distance[:, column, column] = np.inf
-            keep = min(8, len(column))
-            near = np.argpartition(distance, keep - 1, axis=2)[:, :, :keep]
-            close = np.take_along_axis(distance, near, 2)
-            a, b = np.broadcast_to(ids[at][:, :, None], near.shape), np.take_along_axis(np.broadcast_to(ids[at][:, None, :], distance.shape), near, 2)
-            real = np.isfinite(close)
-            yield pa.record_batch({"a": a[real], "b": b[real], "distance": close[real].astype(np.float64)})
-
-    dealt = meeting.select("a", "b", "vector").repartition("a").sortWithinPartitions("a")
-    return best(graph.unionByName(dealt.mapInArrow(run, "a long, b long, distance double")), NEIGHBOURS)
-
-
-def settled(graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``graph`` after as many rounds as it takes until few edges are new."""
+def nearest(edges: np.ndarray, keep: int) -> np.ndarray:
+    """The ``keep`` nearest different partners of each node; an edge that was there before does not count as new."""
+    edges = edges[np.lexsort((edges["new"], edges["b"], edges["a"]))]
+    edges = edges[np.append(True, (np.diff(edges["a"]) != 0) | (np.diff(edges["b"]) != 0))[: len(edges)]]
+    edges = edges[np.lexsort((edges["distance"], edges["a"]))]
+    return edges[np.arange(len(edges)) - np.searchsorted(edges["a"], edges["a"]) < keep]
+
+
+def as_edges(a: np.ndarray, b: np.ndarray, distance: np.ndarray, new: np.ndarray | bool = True) -> np.ndarray:
+    edges = np.empty(len(a), [("a", np.int32), ("b", np.int32), ("distance", np.float32), ("new", bool)])
+    edges["a"], edges["b"], edges["distance"], edges["new"] = a, b, distance, new
+    return edges
+
+
+def squares_within(groups: np.ndarray) -> np.ndarray:
+    """Squared distances between the vectors of each group."""
+    square = (groups * groups).sum(axis=2)
+    return np.maximum(square[:, :, None] + square[:, None, :] - 2 * groups @ groups.transpose(0, 2, 1), 0)
+
+
+def first_graph(vectors: np.ndarray) -> np.ndarray:
+    """Neighbours within blocks of vectors that are close on a random projection, for several projections."""
+    found = [as_edges(*np.zeros((3, 0)))]
+    for direction in np.random.default_rng(13).normal(size=(PROJECTIONS, vectors.shape[1])).astype(np.float32):
+        for block in np.array_split(np.argsort(vectors @ direction), max(1, len(vectors) // BLOCK)):
+            distance = squares_within(vectors[block][None])[0]
+            np.fill_diagonal(distance, np.inf)
+            keep = min(NEIGHBOURS, len(block) - 1)
+            if keep > 0:
+                near = np.argpartition(distance, keep - 1, axis=1)[:, :keep]
+                found.append(as_edges(np.repeat(block, keep), block[near].ravel(), np.take_along_axis(distance, near, 1).ravel()))
+    return nearest(np.concatenate(found), NEIGHBOURS)
+
+
+def meetings(graph: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's nearest neighbours in both directions, -1 where there are fewer, and which of these edges are new."""
+    both = nearest(np.concatenate([graph, as_edges(graph["b"], graph["a"], graph["distance"], graph["new"])]), MEETING)
+    place = np.arange(len(both)) - np.searchsorted(both["a"], both["a"])
+    met, new = np.full((n, MEETING), -1, np.int32), np.zeros((n, MEETING), bool)
+    met[both["a"], place], new[both["a"], place] = both["b"], both["new"]
+    return met, new
+
+
+def descend(graph: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """One round: all neighbours of a node, in both directions, are compared unless they met there before."""
+    met, new = meetings(graph, len(vectors))
+    # Only what is nearer than a node's last neighbour can replace it.
+    last = np.full(len(vectors), np.inf, np.float32)
+    full = np.flatnonzero(np.bincount(graph["a"], minlength=len(vectors)) == NEIGHBOURS)
+    last[full] = graph["distance"][np.searchsorted(graph["a"], full, "right") - 1]
+    graph["new"] = False
+    found = [graph]
+    for some in np.array_split(np.arange(len(vectors)), -(-len(vectors) // 500)):
+        some = some[new[some].any(axis=1)]
+        at, fresh = met[some], new[some]
+        distance = squares_within(vectors[at])
+        wanted = (fresh[:, :, None] | fresh[:, None, :]) & (at[:, :, None] >= 0) & (at[:, None, :] >= 0) & (at[:, :, None] != at[:, None, :])
+        group, a, b = np.nonzero(wanted & (distance < last[at][:, :, None]))
+        found.append(nearest(as_edges(at[group, a], at[group, b], distance[group, a, b]), NEIGHBOURS))
+    return nearest(np.concatenate(found), NEIGHBOURS)
+
+
+def shard_graph(shard: pa.Table) -> pa.Table:
+    """The nodes of a shard with the places of their neighbours, after as many rounds as it takes until few edges are new."""
+    vectors = matrix(shard["vector"]).astype(np.float32)
+    graph = first_graph(vectors)
+    while graph["new"].sum() > SETTLED * len(graph):
+        graph = descend(graph, vectors)
+    near = meetings(graph, len(vectors))[0]
+    return shard.append_column("near", pa.FixedSizeListArray.from_arrays(pa.array(near.ravel()), MEETING).cast(pa.list_(pa.int32())))
+
+
+def walk(wanted: np.ndarray, vectors: np.ndarray, near: np.ndarray, held: int) -> np.ndarray:
+    """Places of up to ``held`` nodes near ``wanted``, nearest first. The walk begins at that many nodes, spread over all."""
+    places = np.unique(np.linspace(0, len(vectors) - 1, min(held, len(vectors))).astype(int))
+    distance, opened, seen = ((vectors[places] - wanted) ** 2).sum(axis=1), np.zeros(len(places), bool), np.zeros(len(vectors) + 1, bool)
+    seen[places] = seen[-1] = True  # the last one stands for a missing neighbour
     while True:
-        before, graph = graph, written(descend(graph, nodes), "graph")
-        if graph.join(before, ["a", "b"], "left_anti").count() <= SETTLED * graph.count():
-            return graph
+        order = np.argsort(distance, kind="stable")[:held]
+        places, distance, opened = places[order], distance[order], opened[order]
+        now = np.flatnonzero(~opened)[:OPENED]
+        if not len(now):
+            return places
+        opened[now] = True
+        fresh = near[places[now]].ravel()
+        fresh = np.unique(fresh[~seen[fresh]])
+        seen[fresh] = True
+        places, opened = np.append(places, fresh), np.append(opened, np.zeros(len(fresh), bool))
+        distance = np.append(distance, ((vectors[fresh] - wanted) ** 2).sum(axis=1))
 
 
 def true_neighbours(queries: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
@@ -149,42 +165,38 @@ def true_neighbours(queries: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
     return best(found, k).select(F.col("a").alias("query"), F.col("b").alias("node"))
 
 
-def distance_between(a: str, b: str) -> Column:
-    """Euclidean distance of two vectors in double precision."""
-    square = F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double")))
-    return F.sqrt(F.aggregate(square, F.lit(0.0), lambda s, x: s + x))
-
-
-def search(queries: DataFrame, graph: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
+def search(queries: DataFrame, graph: DataFrame, nodes: DataFrame, shards: int, k: int) -> DataFrame:
     """(query, node, distance): the nearest nodes found for each query (query, node, vector), its own included.
 
-    ``node`` of a query is where its walk begins. Each time the walks miss too many of the ``k`` true neighbours, they hold
-    twice as many nodes and also begin at that many others, spread over all nodes. Once that is every node, none is missed.
+    Every query walks every shard. While the walks miss too many of the ``k`` true neighbours, they hold twice as many nodes.
+    Once that is every node, none is missed.
     """
-    asked = queries.select("query", F.col("vector").alias("wanted"))
-    if asked.limit(BROADCAST_QUERIES + 1).count() <= BROADCAST_QUERIES:
-        asked = F.broadcast(asked)
-    pool = queries.select("query", "node", F.lit(0.0).alias("distance"), F.lit(False).alias("opened"))
-    order = Window.partitionBy("query").orderBy("distance", "node")
-    vectors = nodes.select("node", "vector")
-    measured = F.col("query"), F.col("node"), distance_between("vector", "wanted").alias("distance"), F.lit(False).alias("opened")
     truth, held = written(true_neighbours(queries, nodes, k), "sample"), HELD
-    wanted, n = RECALL * truth.count(), nodes.count()
+    wanted = RECALL * truth.count()
+    asked = queries.select("query", "vector", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+
+    def found_by(held: int) -> DataFrame:
+        def run(shard: pa.Table, asked: pa.Table) -> pa.Table:
+            found = {"query": [np.zeros(0, np.int64)], "node": [np.zeros(0, np.int64)], "distance": [np.zeros(0)]}
+            if len(shard) and len(asked):
+                exact, ids, near = matrix(shard["vector"]), shard["node"].to_numpy(), matrix(shard["near"])
+                vectors = exact.astype(np.float32)
+                for query, vector in zip(asked["query"].to_numpy(), matrix(asked["vector"])):
+                    # Some more than needed, as the walk measures in single precision.
+                    places = walk(vector.astype(np.float32), vectors, near, held)[: 2 * k + 1]
+                    found["query"].append(np.full(len(places), query))
+                    found["node"].append(ids[places])
+                    found["distance"].append(np.sqrt(((exact[places].astype(float) - vector.astype(float)) ** 2).sum(axis=1)))
+            return pa.table({name: np.concatenate(parts) for name, parts in found.items()})
+
+        sides = [side.repartition(4 * shards, "shard").groupBy("shard") for side in (graph, asked)]
+        return written(sides[0].cogroup(sides[1]).applyInArrow(run, "query long, node long, distance double"), "walk")
+
     while True:
-        place = F.row_number().over(Window.partitionBy("query").orderBy("opened", "distance", "node"))
-        pool = pool.withColumn("now", ~F.col("opened") & (place <= OPENED))
-        near = pool.where("now").join(graph, F.col("node") == F.col("a")).select("query", F.col("b").alias("node")).distinct()
-        fresh = near.join(pool.select("query", "node"), ["query", "node"], "left_anti").join(vectors, "node").join(asked, "query").select(*measured)
-        pool = pool.select("query", "node", "distance", (F.col("opened") | F.col("now")).alias("opened")).unionByName(fresh)
-        pool = written(pool.withColumn("place", F.row_number().over(order)).where(F.col("place") <= held).drop("place"), "walk")
-        if not pool.where("not opened").isEmpty():
-            continue
-        if truth.join(pool, ["query", "node"], "left_semi").count() >= wanted:
-            return pool.drop("opened")
+        found = found_by(held)
+        if truth.join(found, ["query", "node"], "left_semi").count() >= wanted:
+            return found
         held *= 2
-        others = vectors.where(F.pmod(F.xxhash64("node"), F.lit(n)) < held).crossJoin(asked).select(*measured)
-        others = others.join(pool.select("query", "node"), ["query", "node"], "left_anti")
-        pool = written(pool.withColumn("opened", F.lit(False)).unionByName(others), "walk")
 
 
 def nearest_neighbours(vectors: DataFrame, asked: Column, k: int = 10) -> DataFrame:
@@ -197,10 +209,13 @@ def nearest_neighbours(vectors: DataFrame, asked: Column, k: int = 10) -> DataFr
     first = Window.partitionBy("vector").orderBy("vec_id")
     least = rows.withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1)
     nodes = written(least.groupBy("vector").agg(F.min("vec_id").alias("node"), F.collect_list("vec_id").alias("members")), "vectors")
-    head = nodes.select(F.size("vector")).first()
-    graph = settled(written(first_graph(nodes, head[0] if head else 0), "graph"), nodes)
+    n = nodes.count()
+    shards = max(1, min(FEW_SHARDS, n // SMALL_SHARD), -(-n // SHARD))
+    dealt = nodes.select(F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard"), "node", "vector").repartition(4 * shards, "shard")
+    schema = T.StructType([*dealt.schema.fields, T.StructField("near", T.ArrayType(T.IntegerType()))])
+    graph = written(dealt.groupBy("shard").applyInArrow(shard_graph, schema), "graph")
     queries = rows.where(asked).join(nodes, "vector").select(F.col("vec_id").alias("query"), "node", "vector")
-    found = search(queries, graph, nodes, k).join(nodes.select("node", F.explode("members").alias("vec_id")), "node").where("vec_id != query")
+    found = search(queries, graph, nodes, shards, k).join(nodes.select("node", F.explode("members").alias("vec_id")), "node").where("vec_id != query")
     order = Window.partitionBy("query").orderBy("distance", "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select(F.col("query").alias("query_id"), "rank", "vec_id", F.col("distance").alias("score"))

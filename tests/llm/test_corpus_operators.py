@@ -201,6 +201,32 @@ def test_narrow_searches_widen_until_the_recall_is_met(spark, monkeypatch):
     assert np.mean([len(true[q] & set(got[got.query_id == q].vec_id)) / 10 for q in true]) >= 0.9
 
 
+def test_neighbours_across_many_bounded_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD", 250)
+    largest, build = spark.sparkContext.accumulator(0), neighbours.shard_graph
+
+    def counted(shard):
+        largest.add(int(len(shard) > 350))
+        return build(shard)
+
+    monkeypatch.setattr(neighbours, "shard_graph", counted)
+    vectors = np.random.default_rng(3).normal(size=(3000, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, F.col("vec_id") % 60 == 0).toPandas()
+    true = {q: set(np.argsort(((vectors - vectors[q]) ** 2).sum(axis=1))[1:11]) for q in range(0, 3000, 60)}
+    assert np.mean([len(true[q] & set(got[got.query_id == q].vec_id)) / 10 for q in true]) >= 0.9
+    assert largest.value == 0
+
+
+def test_settled_neighbours_are_not_compared_again():
+    vectors = np.random.default_rng(4).normal(size=(600, 16)).astype(np.float32)
+    graph = neighbours.first_graph(vectors)
+    better = neighbours.descend(graph.copy(), vectors)
+    assert better["distance"].sum() < graph["distance"].sum() and better["new"].any()
+    better["new"] = False
+    assert (neighbours.descend(better.copy(), vectors) == better).all()
+
+
 def test_languages_of_held_out_documents(spark, docs):
     got = language_id.document_languages(spark, MEDIUM).where("held_out").join(read(spark, MEDIUM, "documents").select("doc_id", "lang"), "doc_id")
     assert got.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
