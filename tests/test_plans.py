@@ -11,7 +11,9 @@ import re
 
 import pytest
 
-from enerlytics.plans import forecast, meters
+from enerlytics.operators import curate, joins
+from enerlytics.plans import forecast, fuel_poverty, meters, weather
+from enerlytics.sources.tables import read_table
 from enerlytics.streaming import incremental
 
 from .conftest import SMALL
@@ -89,3 +91,15 @@ def test_forecasts_read_repaired_readings_from_storage(spark, static_plan):
     """Neither a cache of the readings nor their repair is part of the many passes over them."""
     plan = static_plan(forecast.recent_load_forecast(spark, SMALL))
     assert "meter_readings.parquet" not in plan and "/repaired-" in plan
+
+
+
+def test_small_tables_are_broadcast_whatever_the_automatic_limit(spark):
+    buildings = read_table(spark, SMALL, "buildings")
+    assert joins.estimated_bytes(buildings) == joins.input_bytes(buildings) > 0
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = meters.curated_readings(spark, SMALL)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan, plan
