@@ -103,3 +103,15 @@ def test_small_tables_are_broadcast_whatever_the_automatic_limit(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan, plan
+
+
+
+def test_savings_profile_keeps_cells_not_hours(spark, monkeypatch):
+    hours = spark.range(700).selectExpr("'m' meter_id", "int(id % 7) weekday", "int(id % 5) hour", "double(id) saving")
+    monkeypatch.setattr(forecast, "savings_rows", lambda *_: hours)
+    got = forecast.savings_calendar_profile(spark, SMALL)
+    assert {(r.part, r.value, r.n, r.mean_saving) for r in got.collect()} == {
+        *(("hour", h, 140, 347.5 + h) for h in range(5)), *(("weekday", d, 100, 346.5 + d) for d in range(7))
+    }
+    cached = got._jdf.queryExecution().withCachedData().toString()
+    assert re.search(r"InMemoryRelation \[meter_id#\d+, weekday#\d+, hour#\d+, _sum#\d+, n#\d+L\]", cached), cached
