@@ -115,3 +115,11 @@ def test_savings_profile_keeps_cells_not_hours(spark, monkeypatch):
     }
     cached = got._jdf.queryExecution().withCachedData().toString()
     assert re.search(r"InMemoryRelation \[meter_id#\d+, weekday#\d+, hour#\d+, _sum#\d+, n#\d+L\]", cached), cached
+
+
+
+def test_readings_are_dealt_in_parts_of_bounded_size(spark, static_plan, monkeypatch):
+    monkeypatch.setattr(curate, "TASK_READINGS", 500)
+    n = read_table(spark, SMALL, "meter_readings").dropna(subset=["meter_id", "building_id"]).count()
+    plan = static_plan(meters.interpolate_readings(spark, SMALL))
+    assert re.search(rf"hashpartitioning\(meter_idx#\d+L, _chunk#\d+, {-(-n // 500)}\), REPARTITION_BY_NUM", plan), plan
