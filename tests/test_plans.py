@@ -56,9 +56,9 @@ def test_late_report_combines_copies_then_clusters_once(spark, static_plan):
     plan = static_plan(meters.late_reading_report(spark, SMALL))
     exchanges = re.findall(r"- Exchange hashpartitioning\(([^)]*)\)", plan)
     clustered = [e for e in exchanges if re.fullmatch(r"meter_id#\d+, ts#\d+, \d+", e)]
-    assert len(clustered) == 1 and len(exchanges) == 3, exchanges
+    assert len(clustered) == 1 and len(exchanges) == 2, exchanges
     below_shuffles = plan[plan.rfind("Exchange hashpartitioning"):]
-    assert "HashAggregate(keys=[" in below_shuffles, plan
+    assert "MapInArrow run" in below_shuffles, plan
 
 
 def test_copies_collapse_before_the_first_shuffle(spark, static_plan):
