@@ -123,3 +123,12 @@ def test_readings_are_dealt_in_parts_of_bounded_size(spark, static_plan, monkeyp
     n = read_table(spark, SMALL, "meter_readings").dropna(subset=["meter_id", "building_id"]).count()
     plan = static_plan(meters.interpolate_readings(spark, SMALL))
     assert re.search(rf"hashpartitioning\(meter_idx#\d+L, _chunk#\d+, {-(-n // 500)}\), REPARTITION_BY_NUM", plan), plan
+
+
+
+def test_readings_meet_the_weather_of_many_sites_in_parts_of_bounded_size(spark, static_plan, monkeypatch):
+    monkeypatch.setattr(weather, "SMALL_WEATHER_BYTES", 0)
+    monkeypatch.setattr(weather, "TASK_BYTES", 1000)
+    size = joins.input_bytes(read_table(spark, SMALL, "meter_readings"))
+    plan = static_plan(weather.weather_aligned_readings(spark, SMALL))
+    assert re.search(rf"hashpartitioning\(site_id#\d+, ts#\d+, {size // 1000}\), REPARTITION_BY_NUM", plan), plan
