@@ -132,3 +132,9 @@ def test_readings_meet_the_weather_of_many_sites_in_parts_of_bounded_size(spark,
     size = joins.input_bytes(read_table(spark, SMALL, "meter_readings"))
     plan = static_plan(weather.weather_aligned_readings(spark, SMALL))
     assert re.search(rf"hashpartitioning\(site_id#\d+, ts#\d+, {size // 1000}\), REPARTITION_BY_NUM", plan), plan
+
+
+
+def test_trees_grow_on_all_cores(spark):
+    one_part = spark.range(100).coalesce(1)
+    assert fuel_poverty.spread(one_part).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
