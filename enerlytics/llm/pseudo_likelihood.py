@@ -84,17 +84,18 @@ def train_step(model: list[np.ndarray], kind: np.ndarray, around: np.ndarray, ra
     """One step of gradient descent on a batch of masked words, in place."""
     vectors, output, bias = model
     state = hidden(vectors, around)
-    error = np.exp(state @ output + bias)
-    error /= error.sum(axis=1, keepdims=True)
-    error[np.arange(len(kind)), kind] -= 1
-    error *= rate / len(kind)
+    error = state @ output
+    error += bias
+    np.exp(error, out=error)
+    error *= rate / len(kind) / (error @ np.ones((CLASSES, 1), np.float32))
+    error[np.arange(len(kind)), kind] -= rate / len(kind)
     back = (error @ output.T) * (1 - state * state)
     output -= state.T @ error * 4
-    bias -= error.sum(axis=0) * 4
-    for p in range(len(PLACES)):
-        chosen = np.zeros((len(kind), CLASSES + 1), np.float32)
-        chosen[np.arange(len(kind)), around[p]] = 4 * DIMENSIONS
-        vectors[p] -= chosen.T @ back
+    bias -= np.ones(len(kind), np.float32) @ error * 4
+    # The vectors' changes are summed per place and class, one dimension after the other.
+    slot = (around + np.arange(len(PLACES))[:, None] * (CLASSES + 1)).ravel()
+    change = [np.bincount(slot, b, len(PLACES) * (CLASSES + 1)) for b in np.tile(back.T.astype(np.float64), len(PLACES))]
+    vectors -= (4 * DIMENSIONS * np.stack(change, axis=1)).reshape(vectors.shape).astype(np.float32)
 
 
 def log_likelihood(model: list[np.ndarray], kind: np.ndarray, around: np.ndarray) -> np.ndarray:

@@ -335,3 +335,22 @@ def test_one_copy_of_each_text_reaches_packing(spark, tmp_path):
 def test_training_masks_every_word_once():
     places = np.concatenate(list(pseudo_likelihood.masked_words(5000, np.random.default_rng(1))))
     assert sorted(places) == list(range(5000))
+
+
+def test_training_step_follows_the_gradient():
+    random, n = np.random.default_rng(2), 300
+    model = [random.normal(0, 0.1, shape) for shape in pseudo_likelihood.SHAPES]
+    kind = random.integers(0, pseudo_likelihood.CLASSES, n)
+    around = random.integers(0, 5, (len(pseudo_likelihood.PLACES), n))  # few classes, so that many words change the same vector
+    vectors, output, bias = (part.copy() for part in model)
+    state = np.tanh(sum(vectors[p, around[p]] for p in range(len(around))))
+    error = np.exp(state @ output + bias)
+    error = error / error.sum(axis=1, keepdims=True) - np.eye(pseudo_likelihood.CLASSES)[kind]
+    error *= 0.5 / n
+    back = error @ output.T * (1 - state**2)
+    for p in range(len(around)):
+        np.subtract.at(vectors[p], around[p], 4 * pseudo_likelihood.DIMENSIONS * back)
+    stepped = [part.astype(np.float32) for part in model]
+    pseudo_likelihood.train_step(stepped, kind, around, 0.5)
+    for got, want in zip(stepped, (vectors, output - 4 * state.T @ error, bias - 4 * error.sum(axis=0))):
+        np.testing.assert_allclose(got, want, atol=1e-5)
