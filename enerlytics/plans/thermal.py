@@ -26,6 +26,8 @@ DT_H = 1.0 / 6.0
 A4_BOUNDS = (1.0 - 1e-5, 1.0)
 FEATURES = ("x_ext", "power_kw", "solar_kw_m2", "t_in")
 COEFS = ("a1", "a2", "a3", "a4")
+# Simulated steps, about, that one task holds: a day's steps are gathered in one row, which takes over 100 bytes a step.
+TASK_STEPS = 200_000
 CHANNELS = ("power_kw", "solar_kw_m2", "t_ext", "t_in", "t_thermostat", "t_bed1", "t_living")
 
 INGEST_THERMAL_LOGS_SQL = """
@@ -166,17 +168,22 @@ def rc_model_simulation(spark: SparkSession, source: str) -> DataFrame:
     Steps are the logged times for which there is a plan; the plan's power
     replaces the metered one. Each step maps a temperature ``T`` to
     ``keep * T + gain``. Steps of a day compose to one such map, so the days
-    of a period are chained first and then rolled out side by side.
+    of a period are chained first and then rolled out side by side. Steps
+    are dealt to tasks in parts whose number follows the number of steps, as
+    they are small when shuffled, but not when sorted and gathered by day.
     """
     filled = interpolate(curated_thermal(spark, source), list(KEYS), "ts", ["t_in", "t_ext", "solar_kw_m2"], chunk=_day_chunk())
     logged = filled.select(*KEYS, "ts", *[F.col(f"{c}_filled").alias(c) for c in ("t_in", "t_ext", "solar_kw_m2")]).na.drop()
-    steps = logged.join(read_table(spark, source, "heating_plans"), ["dwelling_id", "ts"])
+    plans = read_table(spark, source, "heating_plans")
+    parts = max(spark.sparkContext.defaultParallelism, -(-plans.count() // TASK_STEPS))
+    at = ["dwelling_id", "ts"]
+    steps = logged.repartition(parts, *at).join(plans.repartition(parts, *at), at)
     steps = steps.join(sized_broadcast(fit_thermal_bounded(spark, source).select(*KEYS, *COEFS)), list(KEYS), "left")
     gain = F.col("a1") * F.col("t_ext") + F.col("a2") * F.col("power_kw") + F.col("a3") * F.col("solar_kw_m2")
     steps = steps.withColumns({"keep": F.col("a4") - F.col("a1"), "gain": gain, "day": _day_chunk()})
 
     series = [*KEYS, "scenario"]
-    days = steps.groupBy(*series, "day").agg(
+    days = steps.repartition(parts, *series).groupBy(*series, "day").agg(
         F.first("keep").alias("keep"), F.array_sort(F.collect_list(F.struct("ts", "power_kw", "t_in", "gain"))).alias("steps")
     )
     through_day = F.struct(

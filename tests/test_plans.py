@@ -12,7 +12,7 @@ import re
 import pytest
 
 from enerlytics.operators import curate, joins
-from enerlytics.plans import forecast, fuel_poverty, meters, weather
+from enerlytics.plans import forecast, fuel_poverty, meters, thermal, weather
 from enerlytics.sources.tables import read_table
 from enerlytics.streaming import incremental
 
@@ -138,3 +138,10 @@ def test_readings_meet_the_weather_of_many_sites_in_parts_of_bounded_size(spark,
 def test_trees_grow_on_all_cores(spark):
     one_part = spark.range(100).coalesce(1)
     assert fuel_poverty.spread(one_part).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_simulated_steps_are_dealt_by_their_number(spark, static_plan, monkeypatch):
+    monkeypatch.setattr(thermal, "TASK_STEPS", 100)
+    n = -(-read_table(spark, SMALL, "heating_plans").count() // 100)
+    dealt = re.findall(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", static_plan(thermal.rc_model_simulation(spark, SMALL)))
+    assert dealt == [str(n)] * 3  # both sides of the join with the plans, then whole series
